@@ -146,18 +146,20 @@ def summed_totals(cells: DataFrame) -> DataFrame:
 
 
 def canonical_rows(
-    sheets: DataFrame, lines: DataFrame, account: str | None = None
+    sheets: DataFrame, lines: DataFrame, account: str | None = None, distinct: bool = True
 ) -> DataFrame:
     """Canonical invoice rows of every accepted sheet.
 
     Columns: ``sheet_id, period, layout, row_no, account_name, total_quantity``;
     ``row_no`` is the line for legacy rows and null for summed rows.
+    ``distinct=False`` skips the deduplication of lines for inputs whose lines are
+    unique by construction, such as rows read from workbooks.
     """
     if account is None:
-        all_cells = cells = line_cells(sheets, lines)
+        all_cells = cells = line_cells(sheets, lines, distinct=distinct)
     else:
         all_cells = line_cells(sheets, lines, distinct=False)
-        cells = line_cells(sheets, lines, account)
+        cells = line_cells(sheets, lines, account, distinct=distinct)
     legacy = legacy_lines(cells, all_cells).select(
         "sheet_id",
         "period",
@@ -189,23 +191,24 @@ def sum_by_account(cells: DataFrame) -> DataFrame:
 
 
 def period_canonical_rows(
-    sheets: DataFrame, lines: DataFrame, account: str | None = None
+    sheets: DataFrame, lines: DataFrame, account: str | None = None, distinct: bool = True
 ) -> DataFrame:
     """Canonical invoice of each period taken as one batch: legacy lines of all its
     sheets one by one, plus one row per account summed over all its summary and
     customer lines. Columns: ``period, sheet_id, row_no, account_name,
     total_quantity`` (``sheet_id`` and ``row_no`` null for summed rows)."""
     if account is None:
-        all_cells = cells = line_cells(sheets, lines)
+        all_cells = cells = line_cells(sheets, lines, distinct=distinct)
     else:
         all_cells = line_cells(sheets, lines, distinct=False)
-        cells = line_cells(sheets, lines, account)
+        cells = line_cells(sheets, lines, account, distinct=distinct)
     legacy = legacy_lines(cells, all_cells).select(
         "period", "sheet_id", "row_no", "account_name", "total_quantity"
     )
+    key_type = legacy.schema["sheet_id"].dataType
     summed = sum_by_account(cells).select(
         "period",
-        F.lit(None).cast("bigint").alias("sheet_id"),
+        F.lit(None).cast(key_type).alias("sheet_id"),
         F.lit(None).cast("bigint").alias("row_no"),
         "account_name",
         "total_quantity",

@@ -274,3 +274,29 @@ def report_tables_write(
 
     base = run_extracted_job(spark, folder, run_date=run_date)
     return table_row_counts(spark, base)
+
+
+def report_workbook_export(
+    spark: SparkSession,
+    folder: str,
+    run_date: _dt.date | str = DEFAULT_RUN_DATE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write one dated report workbook per accepted sheet, under the sheet's own
+    folder, and return each sheet's file name and data row counts.
+
+    The workbooks are built on the executors; the returned index is checkpointed,
+    so the files are written exactly once by this call.
+    """
+    from shiptally.plans.workspace import job_dir
+    from shiptally.sinks.tables import report_dir
+    from shiptally.sinks.workbooks import export_workbooks
+
+    rows, sheets, lines = extracted_inputs(spark, folder)
+    out_dir = out_dir or job_dir(spark, "report_workbook_export", folder)
+    accepted = (
+        classify_sheets(sheets).where(F.col("layout") != REJECTED).select("sheet_id", "period")
+    )
+    report = reconcile_tables(rows, sheets, lines)
+    target = f"{report_dir(out_dir, run_date)}/workbooks"
+    return export_workbooks(accepted, report, target, run_date).checkpoint(eager=True)
