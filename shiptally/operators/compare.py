@@ -13,14 +13,22 @@ XLSX Only Accounts
     although it comes from the invoice. Register-only accounts appear nowhere.
 
 Skew
-    One account may carry a large share of all invoice lines. Keys with more than
-    ``hot_key_rows`` canonical rows in a group are *salted*: their canonical rows
-    are spread over ``salt_buckets`` buckets by a hash of the row, and their
-    register rows (or, for the anti join, their single distinct key) are copied
-    into every bucket. The salt is a pure function of the row, so a retried task
-    sees the same buckets. The hot-key list is broadcast; it has at most
-    ``rows / hot_key_rows`` entries, which bounds its size. Adaptive execution's
-    skew-join splitting stays on as a second line of defence.
+    One account may carry a large share of all invoice lines, and the join output
+    for it is inherently m x n rows. Two mechanisms spread such a key over many
+    tasks:
+
+    * by default, adaptive query execution's skew-join handling: a join partition
+      far larger than the median is split into several tasks, each joined with a
+      copy of the matching partition of the other side. It costs nothing when no
+      key is hot, and it applies to both the inner and the left-anti join here;
+    * explicit salting, when a key is known to be hot (``all_hot``, used for the
+      single-account report) or when ``hot_key_rows`` is given: hot keys' canonical
+      rows are spread over ``salt_buckets`` buckets by a hash of the row, and their
+      register rows (or, for the anti join, their single distinct key) are copied
+      into every bucket. The salt is a pure function of the row, so a retried task
+      sees the same buckets. Hot keys are found with one partially aggregated count;
+      the list is broadcast, and it has at most ``rows / hot_key_rows`` entries,
+      which bounds its size.
 """
 
 from __future__ import annotations
@@ -33,7 +41,7 @@ from pyspark.sql import functions as F
 MATCHED = "Matched Accounts"
 INVOICE_ONLY = "XLSX Only Accounts"
 
-DEFAULT_HOT_KEY_ROWS = 1_000_000
+DEFAULT_HOT_KEY_ROWS: int | None = None
 DEFAULT_SALT_BUCKETS = 32
 
 

@@ -14,12 +14,13 @@ Canonical rows
 Null tokens (``NA``, ``N/A``, ...) are null in both accounts and quantities.
 
 Plan shape
-    Sheets are classified with a narrow projection and joined to the lines on
-    ``sheet_id``; the sheet table is small per line, so Spark broadcasts it when its
-    size is under the broadcast threshold and falls back to a sort-merge join
-    otherwise. Each line is then reduced to its key and quantity cells plus a
-    SHA-256 digest of the whole row, so the deduplication shuffle carries a few
-    dozen bytes per line instead of every cell. Sums use partial aggregation, so a
+    Copies of a line are removed with one exact ``distinct`` over ``(sheet_id,
+    row_no, cells)``, hash-partitioned on the whole row, so no account or sheet can
+    skew it. Sheets are classified with a narrow projection and joined to the lines
+    on ``sheet_id``; the sheet table has one short row per sheet, so Spark
+    broadcasts it when its measured size is under the broadcast threshold and falls
+    back to a sort-merge join (with adaptive skew splitting) otherwise. Each line is
+    then reduced to its key and quantity cells. Sums use partial aggregation, so a
     hot account is pre-aggregated on the map side before it is shuffled.
 """
 
@@ -58,23 +59,22 @@ def line_cells(
     deduplication for checks that repeated lines cannot change.
     """
     s = accepted_sheets(sheets)
-    lc = lines.select(
-        "sheet_id", "row_no", "cells", F.sha2(F.to_json("cells"), 256).alias("digest")
-    ).join(s, "sheet_id")
-    lc = lc.select(
+    lc = lines.select("sheet_id", "row_no", "cells")
+    if distinct and account is None:
+        lc = lc.distinct()
+    lc = lc.join(s, "sheet_id")
+    if account is not None:
+        lc = lc.where(F.get("cells", F.col("key_column")) == F.lit(account))
+        if distinct:
+            lc = lc.dropDuplicates(["sheet_id", "row_no", "cells"])
+    return lc.select(
         "sheet_id",
         "period",
         "layout",
         "row_no",
-        "digest",
         F.get("cells", F.col("key_column")).alias("key_cell"),
         F.get("cells", F.col("quantity_column")).alias("quantity_cell"),
     )
-    if account is not None:
-        lc = lc.where(F.col("key_cell") == F.lit(account))
-    if distinct:
-        lc = lc.distinct()
-    return lc.drop("digest")
 
 
 def _legacy_parsed(cells: DataFrame) -> DataFrame:
