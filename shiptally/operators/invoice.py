@@ -98,27 +98,27 @@ def bad_legacy_sheets(cells: DataFrame) -> DataFrame:
     )
 
 
-def legacy_lines(cells: DataFrame, all_cells: DataFrame | None = None) -> DataFrame:
+def legacy_lines(cells: DataFrame) -> DataFrame:
     """``sheet_id, period, row_no, account_name, total_quantity`` of legacy sheets,
-    one row per line, never summed.
-
-    ``all_cells`` are the unfiltered lines used to decide which sheets are rejected
-    when ``cells`` was narrowed to one account.
-    """
-    bad = bad_legacy_sheets(all_cells if all_cells is not None else cells).select("sheet_id")
-    return (
-        _legacy_parsed(cells)
-        .join(bad, "sheet_id", "left_anti")
-        .select(
-            "sheet_id",
-            "period",
-            "row_no",
-            "account_name",
-            strict_number(F.col("shipped")).alias("total_quantity"),
-        )
+    one row per line, never summed. ``cells`` must come from sheets that passed
+    :func:`without_bad_sheets`."""
+    return _legacy_parsed(cells).select(
+        "sheet_id",
+        "period",
+        "row_no",
+        "account_name",
+        strict_number(F.col("shipped")).alias("total_quantity"),
     )
 
 
+def without_bad_sheets(sheets: DataFrame, lines: DataFrame) -> DataFrame:
+    """``sheets`` minus legacy sheets whose ``Shipped`` holds text that is not a
+    number. The anti join runs on the sheet table, not on the lines, so the lines
+    are never shuffled by sheet."""
+    bad = bad_legacy_sheets(line_cells(sheets, lines)).select("sheet_id")
+    return sheets.join(bad, "sheet_id", "left_anti")
+
+
 def coerced_lines(cells: DataFrame) -> DataFrame:
     """Lines of summary and customer sheets with the raw ``New Unit`` text and the
     quantity it counts for: ``sheet_id, period, layout, row_no, account_name, raw,
@@ -155,12 +155,8 @@ def canonical_rows(
     ``distinct=False`` skips the deduplication of lines for inputs whose lines are
     unique by construction, such as rows read from workbooks.
     """
-    if account is None:
-        all_cells = cells = line_cells(sheets, lines, distinct=distinct)
-    else:
-        all_cells = line_cells(sheets, lines, distinct=False)
-        cells = line_cells(sheets, lines, account, distinct=distinct)
-    legacy = legacy_lines(cells, all_cells).select(
+    cells = line_cells(without_bad_sheets(sheets, lines), lines, account, distinct)
+    legacy = legacy_lines(cells).select(
         "sheet_id",
         "period",
         F.lit("legacy").alias("layout"),
@@ -197,12 +193,8 @@ def period_canonical_rows(
     sheets one by one, plus one row per account summed over all its summary and
     customer lines. Columns: ``period, sheet_id, row_no, account_name,
     total_quantity`` (``sheet_id`` and ``row_no`` null for summed rows)."""
-    if account is None:
-        all_cells = cells = line_cells(sheets, lines, distinct=distinct)
-    else:
-        all_cells = line_cells(sheets, lines, distinct=False)
-        cells = line_cells(sheets, lines, account, distinct=distinct)
-    legacy = legacy_lines(cells, all_cells).select(
+    cells = line_cells(without_bad_sheets(sheets, lines), lines, account, distinct)
+    legacy = legacy_lines(cells).select(
         "period", "sheet_id", "row_no", "account_name", "total_quantity"
     )
     key_type = legacy.schema["sheet_id"].dataType

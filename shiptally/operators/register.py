@@ -13,7 +13,7 @@ Plan shape
     Rejected uploads are found with a partially aggregated ``groupBy(upload_id)``
     over the raw rows (copies cannot change the verdict) and removed with an anti
     join; Spark broadcasts that list when it is small. Only then are copies removed,
-    with one shuffle on ``(upload_id, line_no)``, which no hot account can skew.
+    with one hash ``distinct`` over the whole row, which no hot account can skew.
 """
 
 from __future__ import annotations
@@ -58,9 +58,11 @@ def register_values(register_rows: DataFrame, account: str | None = None) -> Dat
     rows = _parsed(register_rows)
     if account is not None:
         rows = rows.where(F.col("account_name") == F.lit(account))
+    # Rows equal in (upload_id, line_no) are copies, so a hash distinct over the
+    # whole row keeps one of each without sort-based first() aggregation.
     return (
         rows.join(bad, "upload_id", "left_anti")
-        .dropDuplicates(["upload_id", "line_no"])
+        .distinct()
         .select(
             "upload_id",
             "line_no",

@@ -53,9 +53,11 @@ def detect_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
-    return inv.line_cells(
-        read_table(spark, folder, INVOICE_SHEETS), read_table(spark, folder, INVOICE_LINES)
-    )
+    """Distinct lines of accepted sheets, legacy sheets with a bad ``Shipped``
+    removed, reduced to their key and quantity cells."""
+    sheets = read_table(spark, folder, INVOICE_SHEETS)
+    lines = read_table(spark, folder, INVOICE_LINES)
+    return inv.line_cells(inv.without_bad_sheets(sheets, lines), lines)
 
 
 def invoice_legacy_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,9 +156,11 @@ def test_register_rejects_upload_and_drops_copies(spark):
 def test_bad_shipped_rejects_legacy_sheet(spark):
     sheets = fx.sheets(spark, [(1, "2025-01", ["Ship To Dealer", "Shipped"])])
     lines = fx.lines(spark, 1, [("A", "1"), ("B", "three")])
-    cells = inv.line_cells(sheets, lines)
+    cells = inv.line_cells(inv.without_bad_sheets(sheets, lines), lines)
     assert inv.legacy_lines(cells).count() == 0
-    assert [tuple(r) for r in inv.bad_legacy_sheets(cells).collect()] == [(1, "three")]
+    assert inv.canonical_rows(sheets, lines).count() == 0
+    bad = inv.bad_legacy_sheets(inv.line_cells(sheets, lines))
+    assert [tuple(r) for r in bad.collect()] == [(1, "three")]
 
 
 def test_repeated_lines_count_once_and_short_rows_read_null(spark):
