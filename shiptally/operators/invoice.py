@@ -30,8 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shiptally.functions.nulls import null_if_token
-from shiptally.functions.numbers import is_bad_strict, lenient_number, strict_number
+from shiptally.functions import sql as sqlf
 from shiptally.operators.layouts import REJECTED, SUMMED_LAYOUTS, classify_sheets
 
 
@@ -45,45 +44,54 @@ def accepted_sheets(sheets: DataFrame) -> DataFrame:
     )
 
 
-def line_cells(
-    sheets: DataFrame,
+def accepted_cells(
+    accepted: DataFrame,
     lines: DataFrame,
     account: str | None = None,
     distinct: bool = True,
 ) -> DataFrame:
-    """One row per distinct line of an accepted sheet, reduced to its two cells.
-
-    Columns: ``sheet_id, period, layout, row_no, key_cell, quantity_cell``.
-    ``account``, when given, keeps only lines whose raw key cell equals it; the
-    filter runs before the deduplication shuffle. ``distinct=False`` skips the
-    deduplication for checks that repeated lines cannot change.
-    """
-    s = accepted_sheets(sheets)
+    """:func:`line_cells` for sheets already classified by :func:`accepted_sheets`."""
     lc = lines.select("sheet_id", "row_no", "cells")
     if distinct and account is None:
         lc = lc.distinct()
-    lc = lc.join(s, "sheet_id")
+    lc = lc.join(accepted, "sheet_id")
     if account is not None:
-        lc = lc.where(F.get("cells", F.col("key_column")) == F.lit(account))
+        lc = lc.where(F.expr("get(cells, key_column)") == F.lit(account))
         if distinct:
             lc = lc.dropDuplicates(["sheet_id", "row_no", "cells"])
-    return lc.select(
+    return lc.selectExpr(
         "sheet_id",
         "period",
         "layout",
         "row_no",
-        F.get("cells", F.col("key_column")).alias("key_cell"),
-        F.get("cells", F.col("quantity_column")).alias("quantity_cell"),
+        "get(cells, key_column) AS key_cell",
+        "get(cells, quantity_column) AS quantity_cell",
     )
 
 
+def line_cells(
+    sheets: DataFrame,
+    lines: DataFrame,
+    account: str | None = None,
+    distinct: bool = True,
+) -> DataFrame:
+    """One row per distinct line of an accepted sheet, reduced to its two cells.
+
+    Columns: ``sheet_id, period, layout, row_no, key_cell, quantity_cell``.
+    ``account``, when given, keeps only lines whose raw key cell equals it; the
+    filter runs before the deduplication shuffle. ``distinct=False`` skips the
+    deduplication for checks that repeated lines cannot change.
+    """
+    return accepted_cells(accepted_sheets(sheets), lines, account, distinct)
+
+
 def _legacy_parsed(cells: DataFrame) -> DataFrame:
-    return cells.where(F.col("layout") == "legacy").select(
+    return cells.where(F.col("layout") == "legacy").selectExpr(
         "sheet_id",
         "period",
         "row_no",
-        null_if_token(F.col("key_cell")).alias("account_name"),
-        null_if_token(F.col("quantity_cell")).alias("shipped"),
+        f"{sqlf.null_if_token('key_cell')} AS account_name",
+        f"{sqlf.null_if_token('quantity_cell')} AS shipped",
     )
 
 
@@ -92,7 +100,7 @@ def bad_legacy_sheets(cells: DataFrame) -> DataFrame:
     not a number, with the first such text by row."""
     return (
         _legacy_parsed(cells)
-        .where(is_bad_strict(F.col("shipped")))
+        .where(F.expr(sqlf.is_bad_strict("shipped")))
         .groupBy("sheet_id")
         .agg(F.min_by("shipped", "row_no").alias("value"))
     )
@@ -101,36 +109,42 @@ def bad_legacy_sheets(cells: DataFrame) -> DataFrame:
 def legacy_lines(cells: DataFrame) -> DataFrame:
     """``sheet_id, period, row_no, account_name, total_quantity`` of legacy sheets,
     one row per line, never summed. ``cells`` must come from sheets that passed
-    :func:`without_bad_sheets`."""
-    return _legacy_parsed(cells).select(
+    :func:`good_sheets`."""
+    return _legacy_parsed(cells).selectExpr(
         "sheet_id",
         "period",
         "row_no",
         "account_name",
-        strict_number(F.col("shipped")).alias("total_quantity"),
+        f"{sqlf.strict_number('shipped')} AS total_quantity",
     )
 
 
-def without_bad_sheets(sheets: DataFrame, lines: DataFrame) -> DataFrame:
-    """``sheets`` minus legacy sheets whose ``Shipped`` holds text that is not a
-    number. The anti join runs on the sheet table, not on the lines, so the lines
+def good_sheets(accepted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Accepted sheets minus legacy sheets whose ``Shipped`` holds text that is not
+    a number. The anti join runs on the sheet table, not on the lines, so the lines
     are never shuffled by sheet."""
-    bad = bad_legacy_sheets(line_cells(sheets, lines)).select("sheet_id")
-    return sheets.join(bad, "sheet_id", "left_anti")
+    bad = bad_legacy_sheets(accepted_cells(accepted, lines)).select("sheet_id")
+    return accepted.join(bad, "sheet_id", "left_anti")
+
+
+def without_bad_sheets(sheets: DataFrame, lines: DataFrame) -> DataFrame:
+    """:func:`good_sheets` of raw sheets: classified, accepted, and not rejected
+    for a bad ``Shipped`` value."""
+    return good_sheets(accepted_sheets(sheets), lines)
 
 
 def coerced_lines(cells: DataFrame) -> DataFrame:
     """Lines of summary and customer sheets with the raw ``New Unit`` text and the
     quantity it counts for: ``sheet_id, period, layout, row_no, account_name, raw,
     quantity``."""
-    return cells.where(F.col("layout").isin(*SUMMED_LAYOUTS)).select(
+    return cells.where(F.col("layout").isin(*SUMMED_LAYOUTS)).selectExpr(
         "sheet_id",
         "period",
         "layout",
         "row_no",
-        null_if_token(F.col("key_cell")).alias("account_name"),
-        F.col("quantity_cell").alias("raw"),
-        lenient_number(null_if_token(F.col("quantity_cell"))).alias("quantity"),
+        f"{sqlf.null_if_token('key_cell')} AS account_name",
+        "quantity_cell AS raw",
+        f"{sqlf.lenient_number(sqlf.null_if_token('quantity_cell'))} AS quantity",
     )
 
 
@@ -145,6 +159,12 @@ def summed_totals(cells: DataFrame) -> DataFrame:
     )
 
 
+def _canonical_cells(
+    sheets: DataFrame, lines: DataFrame, account: str | None, distinct: bool
+) -> DataFrame:
+    return accepted_cells(good_sheets(accepted_sheets(sheets), lines), lines, account, distinct)
+
+
 def canonical_rows(
     sheets: DataFrame, lines: DataFrame, account: str | None = None, distinct: bool = True
 ) -> DataFrame:
@@ -155,7 +175,7 @@ def canonical_rows(
     ``distinct=False`` skips the deduplication of lines for inputs whose lines are
     unique by construction, such as rows read from workbooks.
     """
-    cells = line_cells(without_bad_sheets(sheets, lines), lines, account, distinct)
+    cells = _canonical_cells(sheets, lines, account, distinct)
     legacy = legacy_lines(cells).select(
         "sheet_id",
         "period",
@@ -193,7 +213,7 @@ def period_canonical_rows(
     sheets one by one, plus one row per account summed over all its summary and
     customer lines. Columns: ``period, sheet_id, row_no, account_name,
     total_quantity`` (``sheet_id`` and ``row_no`` null for summed rows)."""
-    cells = line_cells(without_bad_sheets(sheets, lines), lines, account, distinct)
+    cells = _canonical_cells(sheets, lines, account, distinct)
     legacy = legacy_lines(cells).select(
         "period", "sheet_id", "row_no", "account_name", "total_quantity"
     )

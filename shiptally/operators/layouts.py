@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.functions.headers import clean_header
+from shiptally.functions import sql as sqlf
 
 
 @dataclass(frozen=True)
@@ -64,18 +64,42 @@ def layout_columns(clean: Column) -> tuple[Column, Column, Column]:
     return layout, key, quantity
 
 
+def _layout_sql(clean: str) -> tuple[str, str, str]:
+    """``(layout, key_column, quantity_column)`` as SQL over a cleaned header."""
+    pos = {}
+    for lay in LAYOUTS:
+        for label in (lay.key, lay.quantity):
+            pos[label] = f"array_position({clean}, {sqlf.literal(label)})"
+    found = {
+        lay.name: f"({pos[lay.key]} > 0 AND {pos[lay.quantity]} > 0)" for lay in LAYOUTS
+    }
+    layout = "CASE " + " ".join(
+        f"WHEN coalesce({found[lay.name]}, false) THEN {sqlf.literal(lay.name)}" for lay in LAYOUTS
+    ) + f" ELSE {sqlf.literal(REJECTED)} END"
+    key = "CASE " + " ".join(
+        f"WHEN coalesce({found[lay.name]}, false) THEN CAST({pos[lay.key]} - 1 AS INT)"
+        for lay in LAYOUTS
+    ) + " END"
+    quantity = "CASE " + " ".join(
+        f"WHEN coalesce({found[lay.name]}, false) THEN CAST({pos[lay.quantity]} - 1 AS INT)"
+        for lay in LAYOUTS
+    ) + " END"
+    return layout, key, quantity
+
+
 def classify_sheets(sheets: DataFrame, header: str = "header") -> DataFrame:
     """Add ``clean_header``, ``layout``, ``key_column`` and ``quantity_column``.
 
     A narrow projection: no shuffle, one pass over the sheet table.
     """
-    clean = clean_header(F.col(header))
-    layout, key, quantity = layout_columns(F.col("clean_header"))
-    return (
-        sheets.withColumn("clean_header", clean)
-        .withColumn("layout", layout)
-        .withColumn("key_column", key)
-        .withColumn("quantity_column", quantity)
+    layout, key, quantity = _layout_sql("clean_header")
+    return sheets.selectExpr(
+        "*", f"{sqlf.clean_header(sqlf.ident(header))} AS clean_header"
+    ).selectExpr(
+        "*",
+        f"{layout} AS layout",
+        f"{key} AS key_column",
+        f"{quantity} AS quantity_column",
     )
 
 

@@ -21,17 +21,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiptally.functions.nulls import null_if_token
-from shiptally.functions.numbers import is_bad_strict, strict_number
+from shiptally.functions import sql as sqlf
+from shiptally.functions.nulls import NULL_TOKENS
 
 
 def _parsed(register_rows: DataFrame) -> DataFrame:
-    return register_rows.select(
+    return register_rows.selectExpr(
         "upload_id",
         "line_no",
         "period",
-        null_if_token(F.col("account_name")).alias("account_name"),
-        null_if_token(F.col("ccd_quantity")).alias("ccd_text"),
+        f"{sqlf.null_if_token('account_name')} AS account_name",
+        f"{sqlf.null_if_token('ccd_quantity')} AS ccd_text",
         "uploaded_at",
     )
 
@@ -41,7 +41,7 @@ def rejected_uploads(register_rows: DataFrame) -> DataFrame:
     first such text by line number."""
     return (
         _parsed(register_rows)
-        .where(is_bad_strict(F.col("ccd_text")))
+        .where(F.expr(sqlf.is_bad_strict("ccd_text")))
         .groupBy("upload_id")
         .agg(F.min_by("ccd_text", "line_no").alias("value"))
     )
@@ -55,7 +55,11 @@ def register_values(register_rows: DataFrame, account: str | None = None) -> Dat
     judged on all their lines.
     """
     bad = rejected_uploads(register_rows).select("upload_id")
-    rows = _parsed(register_rows)
+    source = register_rows
+    if account is not None and account not in NULL_TOKENS:
+        # The same test on the raw column, so that it reaches the Parquet scan.
+        source = source.where(F.col("account_name") == F.lit(account))
+    rows = _parsed(source)
     if account is not None:
         rows = rows.where(F.col("account_name") == F.lit(account))
     # Rows equal in (upload_id, line_no) are copies, so a hash distinct over the
@@ -63,12 +67,12 @@ def register_values(register_rows: DataFrame, account: str | None = None) -> Dat
     return (
         rows.join(bad, "upload_id", "left_anti")
         .distinct()
-        .select(
+        .selectExpr(
             "upload_id",
             "line_no",
             "period",
             "account_name",
-            strict_number(F.col("ccd_text")).alias("ccd_quantity"),
+            f"{sqlf.strict_number('ccd_text')} AS ccd_quantity",
             "uploaded_at",
         )
     )

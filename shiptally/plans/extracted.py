@@ -57,7 +57,7 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
     removed, reduced to their key and quantity cells."""
     sheets = read_table(spark, folder, INVOICE_SHEETS)
     lines = read_table(spark, folder, INVOICE_LINES)
-    return inv.line_cells(inv.without_bad_sheets(sheets, lines), lines)
+    return inv.accepted_cells(inv.without_bad_sheets(sheets, lines), lines)
 
 
 def invoice_legacy_lines(spark: SparkSession, folder: str) -> DataFrame:

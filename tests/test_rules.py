@@ -156,7 +156,7 @@ def test_register_rejects_upload_and_drops_copies(spark):
 def test_bad_shipped_rejects_legacy_sheet(spark):
     sheets = fx.sheets(spark, [(1, "2025-01", ["Ship To Dealer", "Shipped"])])
     lines = fx.lines(spark, 1, [("A", "1"), ("B", "three")])
-    cells = inv.line_cells(inv.without_bad_sheets(sheets, lines), lines)
+    cells = inv.accepted_cells(inv.without_bad_sheets(sheets, lines), lines)
     assert inv.legacy_lines(cells).count() == 0
     assert inv.canonical_rows(sheets, lines).count() == 0
     bad = inv.bad_legacy_sheets(inv.line_cells(sheets, lines))
