@@ -14,7 +14,7 @@ import tempfile
 import threading
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
 _shipped: set[str] = set()
@@ -41,3 +41,17 @@ def ship_package(spark: SparkSession) -> None:
             return
         sc.addPyFile(_package_zip())
         _shipped.add(key)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Files spread over at least as many partitions as the context has cores.
+
+    A listing of many files is already split by Spark, but a table that stores
+    file contents in few row groups arrives as one or two partitions, and every
+    file would then be decoded by one task. Hash-partitioning on ``path`` is
+    deterministic, so a retried task sees the same files.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "path")
