@@ -123,7 +123,9 @@ def good_sheets(accepted: DataFrame, lines: DataFrame) -> DataFrame:
     """Accepted sheets minus legacy sheets whose ``Shipped`` holds text that is not
     a number. The anti join runs on the sheet table, not on the lines, so the lines
     are never shuffled by sheet."""
-    bad = bad_legacy_sheets(accepted_cells(accepted, lines)).select("sheet_id")
+    # Copies of a line change neither the verdict nor the first bad value, so this
+    # check reads the lines without deduplicating them.
+    bad = bad_legacy_sheets(accepted_cells(accepted, lines, distinct=False)).select("sheet_id")
     return accepted.join(bad, "sheet_id", "left_anti")
 
 

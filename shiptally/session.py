@@ -55,3 +55,15 @@ def spread_files(files: DataFrame) -> DataFrame:
     if files.rdd.getNumPartitions() >= cores:
         return files
     return files.repartition(cores, "path")
+
+
+def run_all(*actions):
+    """Run independent Spark actions as concurrent jobs and return their results in
+    order. Spark schedules jobs submitted from several threads side by side, so a
+    short job does not wait for another's last tasks; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
