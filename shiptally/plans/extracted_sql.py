@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the extracted-table jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the extracted-table jobs return.
 
 The tables are views named after the inputs (``register_rows``, ``invoice_sheets``,
 ``invoice_lines``). The statements spell every rule out row by row -- exact

@@ -1,4 +1,4 @@
-"""Every extracted-table job against its reference SQL on DuckDB, over the small
+"""Every extracted-table job against its expected-result SQL on DuckDB, over the small
 scale and over the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
@@ -33,7 +33,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, scale, name):
+def test_job_matches_expected_sql(spark, data_root, scale, name):
     folder = f"{data_root}/{scale}"
     got = getattr(jobs, name)(spark, folder)
     assert_same_rows(got, duckdb_rows(folder, CASES[name]), ordered=name == "sorted_canonical_invoice")
