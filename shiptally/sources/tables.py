@@ -15,12 +15,32 @@ INVOICE_LINES = "invoice_lines"
 INVOICE_WORKBOOKS = "invoice_workbooks"
 
 
+# Column types of the input tables. Declaring them skips reading Parquet footers to
+# infer a schema each time a job starts; the scan still prunes unused columns.
+SCHEMAS = {
+    REGISTER_ROWS: (
+        "upload_id bigint, line_no bigint, period string, account_name string, "
+        "ccd_quantity string, dealer_code string, region string, uploaded_at timestamp"
+    ),
+    REGISTER_FILES: "path string, period string, modified_at timestamp, length bigint, content binary",
+    INVOICE_SHEETS: (
+        "sheet_id bigint, period string, source_path string, sheet_name string, "
+        "header array<string>, extracted_at timestamp"
+    ),
+    INVOICE_LINES: "sheet_id bigint, row_no bigint, cells array<string>",
+    INVOICE_WORKBOOKS: "path string, period string, modified_at timestamp, length bigint, content binary",
+}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def extracted_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
