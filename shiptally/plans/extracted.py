@@ -302,3 +302,24 @@ def report_workbook_export(
     report = reconcile_tables(rows, sheets, lines)
     target = f"{report_dir(out_dir, run_date)}/workbooks"
     return export_workbooks(accepted, report, target, run_date).checkpoint(eager=True)
+
+
+# ---------------------------------------------------------------- review reports
+
+
+def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per period and sheet: matched and invoice-only row counts and quantity
+    totals, one row per sheet that produced report rows."""
+    from shiptally.operators.review import summary
+
+    return summary(reconcile_tables(*extracted_inputs(spark, folder)))
+
+
+def invoice_only_near_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice-only rows whose account matches a register account of the period
+    once case and white space are ignored, with the register spelling."""
+    from shiptally.operators.review import near_matches
+
+    rows, sheets, lines = extracted_inputs(spark, folder)
+    _, only = compare_sheets(rows, sheets, lines)
+    return near_matches(only, reg.register_values(rows))

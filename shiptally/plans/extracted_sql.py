@@ -218,3 +218,27 @@ def as_of_report_sql(as_of: str = "2026-06-30 23:59:59") -> str:
             1,
         )
     )
+
+
+REPORT_SUMMARY_SQL = PRELUDE + """,
+report AS (""" + _REPORT + """)
+SELECT period, sheet_id,
+       COUNT(*) FILTER (WHERE sheet = 'Matched Accounts') AS matched_rows,
+       COUNT(*) FILTER (WHERE sheet = 'XLSX Only Accounts') AS invoice_only_rows,
+       SUM(total_quantity) FILTER (WHERE sheet = 'Matched Accounts') AS matched_total_quantity,
+       SUM(ccd_quantity) FILTER (WHERE sheet = 'Matched Accounts') AS matched_ccd_quantity,
+       SUM(difference) FILTER (WHERE sheet = 'Matched Accounts') AS total_difference,
+       SUM(total_quantity) FILTER (WHERE sheet = 'XLSX Only Accounts') AS invoice_only_quantity
+FROM report GROUP BY period, sheet_id
+"""
+
+_NORM = "lower(trim(regexp_replace({x}, '[ \\t\\n\\r\\f\\x0b]+', ' ', 'g')))"
+
+NEAR_MATCHES_SQL = PRELUDE + f""",
+spellings AS (SELECT DISTINCT period, account_name AS register_account FROM register
+              WHERE account_name IS NOT NULL)
+SELECT o.period, o.sheet_id, o.account_name, o.total_ccd_value, s.register_account
+FROM invoice_only o JOIN spellings s
+  ON o.period = s.period AND {_NORM.format(x="o.account_name")} = {_NORM.format(x="s.register_account")}
+WHERE o.account_name IS NOT NULL
+"""

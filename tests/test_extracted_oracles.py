@@ -28,6 +28,8 @@ CASES = {
     "reconcile_as_of": sql.as_of_report_sql(),
     "rejected_inputs_rows": sql.REJECTED_INPUTS_SQL,
     "reconcile_extracted": sql.REPORT_ROWS_SQL,
+    "reconcile_summary": sql.REPORT_SUMMARY_SQL,
+    "invoice_only_near_matches": sql.NEAR_MATCHES_SQL,
 }
 
 
