@@ -19,6 +19,10 @@ from shiptally.operators import invoice as inv
 from shiptally.operators import register as reg
 from shiptally.operators.layouts import REJECTED, classify_sheets
 from shiptally.operators.rejects import rejected_rows
+from shiptally.operators.review import near_matches, summary
+from shiptally.plans.workspace import job_dir
+from shiptally.sinks.tables import read_report_tables, report_dir, table_row_counts, write_report_tables
+from shiptally.sinks.workbooks import export_workbooks
 from shiptally.sources.tables import INVOICE_LINES, INVOICE_SHEETS, extracted_inputs, read_table
 
 HOT_ACCOUNT = "Quillmoor Equipment Partners"
@@ -245,8 +249,6 @@ def run_extracted_job(
     """The whole job on extracted tables: compare every sheet with its period's
     register, write both report tables partitioned by period (a re-run replaces the
     periods it writes) and the rejected inputs, and return the report folder."""
-    from shiptally.plans.workspace import job_dir
-    from shiptally.sinks.tables import write_report_tables
 
     rows, sheets, lines = extracted_inputs(spark, folder)
     out_dir = out_dir or job_dir(spark, "reconcile_extracted", folder)
@@ -261,7 +263,6 @@ def reconcile_extracted(
 ) -> DataFrame:
     """Run the whole job on extracted tables and return both report sheets as
     written, read back from storage."""
-    from shiptally.sinks.tables import read_report_tables
 
     base = run_extracted_job(spark, folder, run_date=run_date)
     return read_report_tables(spark, base).select(*REPORT_COLUMNS)
@@ -272,7 +273,6 @@ def report_tables_write(
 ) -> DataFrame:
     """Run the whole job and return the rows written per period and table, counted
     from what was read back."""
-    from shiptally.sinks.tables import table_row_counts
 
     base = run_extracted_job(spark, folder, run_date=run_date)
     return table_row_counts(spark, base)
@@ -290,9 +290,6 @@ def report_workbook_export(
     The workbooks are built on the executors; the returned index is checkpointed,
     so the files are written exactly once by this call.
     """
-    from shiptally.plans.workspace import job_dir
-    from shiptally.sinks.tables import report_dir
-    from shiptally.sinks.workbooks import export_workbooks
 
     rows, sheets, lines = extracted_inputs(spark, folder)
     out_dir = out_dir or job_dir(spark, "report_workbook_export", folder)
@@ -310,7 +307,6 @@ def report_workbook_export(
 def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per period and sheet: matched and invoice-only row counts and quantity
     totals, one row per sheet that produced report rows."""
-    from shiptally.operators.review import summary
 
     return summary(reconcile_tables(*extracted_inputs(spark, folder)))
 
@@ -318,7 +314,6 @@ def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_only_near_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice-only rows whose account matches a register account of the period
     once case and white space are ignored, with the register spelling."""
-    from shiptally.operators.review import near_matches
 
     rows, sheets, lines = extracted_inputs(spark, folder)
     _, only = compare_sheets(rows, sheets, lines)
