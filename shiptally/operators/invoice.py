@@ -58,7 +58,9 @@ def accepted_cells(
     if account is not None:
         lc = lc.where(F.expr("get(cells, key_column)") == F.lit(account))
         if distinct:
-            lc = lc.dropDuplicates(["sheet_id", "row_no", "cells"])
+            # Every other column comes from the sheet, so this equals deduplicating
+            # on (sheet_id, row_no, cells), as a hash aggregate.
+            lc = lc.distinct()
     return lc.selectExpr(
         "sheet_id",
         "period",
