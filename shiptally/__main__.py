@@ -31,9 +31,18 @@ def main(argv: list[str] | None = None) -> None:
     for p in (f, t):
         p.add_argument("--out", required=True)
         p.add_argument("--run-date", default=dt.date.today().isoformat())
+        p.add_argument(
+            "--hot-key-rows",
+            type=int,
+            default=None,
+            help="salt accounts with more invoice rows than this in a period "
+            "(by default adaptive execution splits hot accounts)",
+        )
+        p.add_argument("--salt-buckets", type=int, default=32)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"shiptally-{args.job}").getOrCreate()
+    options = {"hot_key_rows": args.hot_key_rows, "salt_buckets": args.salt_buckets}
     if args.job == "files":
         from shiptally.plans.files import run_files_job_on
         from shiptally.sources.files import read_invoice_workbooks, read_register_files
@@ -43,11 +52,14 @@ def main(argv: list[str] | None = None) -> None:
             read_invoice_workbooks(spark, args.invoices),
             args.out,
             args.run_date,
+            **options,
         )
     else:
         from shiptally.plans.extracted import run_extracted_job
 
-        base = run_extracted_job(spark, args.input, out_dir=args.out, run_date=args.run_date)
+        base = run_extracted_job(
+            spark, args.input, out_dir=args.out, run_date=args.run_date, **options
+        )
     print(base)
 
 

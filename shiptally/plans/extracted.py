@@ -245,14 +245,17 @@ def run_extracted_job(
     folder: str,
     out_dir: str | None = None,
     run_date: _dt.date | str = DEFAULT_RUN_DATE,
+    **options,
 ) -> str:
     """The whole job on extracted tables: compare every sheet with its period's
     register, write both report tables partitioned by period (a re-run replaces the
-    periods it writes) and the rejected inputs, and return the report folder."""
+    periods it writes) and the rejected inputs, and return the report folder.
 
+    ``options`` go to :func:`shiptally.operators.compare.compare`, for example
+    ``hot_key_rows`` and ``salt_buckets`` to salt known hot accounts."""
     rows, sheets, lines = extracted_inputs(spark, folder)
     out_dir = out_dir or job_dir(spark, "reconcile_extracted", folder)
-    report = reconcile_tables(rows, sheets, lines)
+    report = reconcile_tables(rows, sheets, lines, **options)
     return write_report_tables(
         report, out_dir, run_date, rejected=rejected_rows(rows, sheets, lines)
     )
