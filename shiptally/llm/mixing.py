@@ -79,20 +79,19 @@ def _before_cut() -> Column:
     return F.coalesce((F.col("bin") < F.col("cut_bin")) | ((F.col("bin") == F.col("cut_bin")) & at_cut), F.lit(False))
 
 
+def _drawn(seed: int) -> list[Column]:
+    """doc_id, source and random odds of a document."""
+    doc_id = F.col("doc_id").cast("long")
+    u = (F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
+    return [doc_id.alias("doc_id"), F.col("source").cast("string").alias("source"), (u / (1 - u)).alias("random_odds")]
+
+
 def plan_mix(
     documents: DataFrame, weights: list[float], most_copies: int = 3, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """The documents with their random odds, and each source's target, certain copies
     and cut in the ranking."""
-    u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    drawn = stored(
-        documents.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.col("source").cast("string").alias("source"),
-            word_count(F.col("text")).alias("size"),
-            (u / (1 - u)).alias("random_odds"),
-        )
-    )
+    drawn = stored(documents.select(*_drawn(seed), word_count(F.col("text")).alias("size")))
     sources = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     shares = stored(
@@ -165,9 +164,7 @@ def mix(documents: DataFrame, weights: list[float], most_copies: int = 3, seed:
 
 def draw_documents(documents: DataFrame, weights: list[float], most_copies: int = 3, seed: int = 0) -> DataFrame:
     """The mixed documents themselves: all columns, a row for each copy."""
-    drawn, shares = plan_mix(documents, weights, most_copies, seed)
-    taken = with_copies(drawn, shares).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    joined = documents.join(taken, documents["doc_id"].eqNullSafe(taken["doc_id"]))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), taken["copies"]))).select(
-        *(documents[c] for c in documents.columns)
-    )
+    _, shares = plan_mix(documents, weights, most_copies, seed)
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"), *_drawn(seed))
+    taken = with_copies(rows, shares).filter("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

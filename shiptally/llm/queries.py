@@ -8,7 +8,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiptally.llm import bpe, embedding_dedup, exact_dedup, mixing, near_dedup, substring_dedup, url_filter
+from shiptally.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    substring_dedup,
+    token_shards,
+    url_filter,
+)
+from shiptally.llm.storage import scratch_dir
 
 #: Weights of the mix, in turn over the sources.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -26,6 +38,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _default_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words left after every passage of 35 words found twice is cut."""
     out = substring_dedup.remove_repeats(_table(spark, folder, "documents"), window=35)
@@ -50,7 +66,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's tokens and the text they decode to, as digests."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = vocabulary or _default_vocabulary()
     tokens = bpe.encode(_table(spark, folder, "documents"), vocabulary, "doc_id")
     return bpe.decode(tokens, vocabulary).select(
         "doc_id",
@@ -68,3 +84,21 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its group of near copies: five-word shingles, 0.8 or more alike."""
     return near_dedup.find_near_copies(_table(spark, folder, "documents"), least=0.8).drop("text_key")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and whether it is accepted."""
+    found = quality.judge_documents(_table(spark, folder, "documents"))
+    return found.select("doc_id", "quality_score", "accepted")
+
+
+def lines_without_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without later copies of runs of three lines or more."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), least_lines=3)
+
+
+def training_order(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents written as token shards in training order, and a digest of each record."""
+    vocabulary = vocabulary or _default_vocabulary()
+    records = token_shards.write_shards(_table(spark, folder, "documents"), scratch_dir(spark), vocabulary)
+    return records.select("slot", "shard", "byte_offset", F.sha2("tokens", 256).alias("tokens_sha256"))

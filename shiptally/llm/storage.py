@@ -59,3 +59,16 @@ def per_batch(
 def same(left: DataFrame, right: DataFrame, *keys: str) -> Column:
     """Join condition on equal keys, null equal to null."""
     return reduce(lambda a, b: a & b, (left[k].eqNullSafe(right[k]) for k in keys))
+
+
+def text_key(text: str = "text") -> Column:
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
+def chosen_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id and text are in ``chosen`` (doc_id, text_key),
+    with their columns. Rows that repeat both are given once."""
+    name = f"key_{uuid.uuid4().hex}"
+    picked = chosen.select(F.struct("doc_id", "text_key").alias(name))
+    keyed = documents.withColumn(name, F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key")))
+    return keyed.join(picked, name, "left_semi").dropDuplicates([name]).drop(name)
