@@ -157,7 +157,10 @@ def find_copies(documents: DataFrame) -> DataFrame:
     rows = stored(digests(documents))
     index, n_buckets = build_index(winners(rows).filter("group_size > 1"))
     answers = stored(look_up(rows.select("digest").distinct(), index, n_buckets))
-    new = rows.join(answers.filter("group_size is null").select("digest"), "digest")
+    # Joined by a wrapped key, so that grouping by digest gets a shuffle of its own and the
+    # join can be split at a very frequent text.
+    key = F.struct("digest").alias("key")
+    new = rows.select("*", key).join(answers.filter("group_size is null").select(key), "key")
     chosen = stored(answers.filter("group_size is not null").unionByName(winners(new)))
     return rows.join(chosen, "digest").select(
         "doc_id",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shiptally.llm.storage import same, stored
 
-RANK_BINS = 1 << 16
+RANK_BINS = 1 << 12
 
 
 def word_count(text: Column) -> Column:
