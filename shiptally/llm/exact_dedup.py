@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiptally.llm import words
 from shiptally.llm.storage import stored
 from shiptally.session import ship_package
 
@@ -23,6 +24,7 @@ SPACES = " \t\n\x0b\x0c\r"
 BUCKET_KEYS = 4096
 #: Digests that share one displacement, on average.
 _CELL_KEYS = 3
+_TURN = 0x9E3779B97F4A7C15
 
 _INDEX = "bucket long, cells binary, digests binary, winners array<long>, sizes array<long>"
 
@@ -46,17 +48,19 @@ def winners(rows: DataFrame) -> DataFrame:
     )
 
 
-def _hashes(keys: np.ndarray, slots: int, cells: int):
-    """Cell, first slot and step of each digest, from separate digest bytes."""
+def _cells(keys: np.ndarray, cells: int) -> np.ndarray:
+    return (keys.view("<u8").reshape(-1, 4)[:, 1] % np.uint64(cells)).astype(np.int64)
+
+
+def _places(keys: np.ndarray, turn, slots: int) -> np.ndarray:
+    """Slot of each digest in a given turn, before its cell is shifted."""
     part = keys.view("<u8").reshape(-1, 4)
-    step = 1 + part[:, 3] % np.uint64(max(1, slots - 1))
-    return (part[:, 1] % np.uint64(cells)).astype(np.int64), part[:, 2] % np.uint64(slots), step
+    return words.mix(part[:, 2] + np.uint64(_TURN) * np.asarray(turn, dtype=np.uint64)) % np.uint64(slots)
 
 
 def _slots(keys: np.ndarray, cells: np.ndarray, slots: int) -> np.ndarray:
-    cell, first, step = _hashes(keys, slots, len(cells))
-    turn, shift = np.divmod(cells[cell], np.uint64(slots))
-    return ((first + turn * step + shift) % np.uint64(slots)).astype(np.int64)
+    turn, shift = np.divmod(cells[_cells(keys, len(cells))], np.uint64(slots))
+    return ((_places(keys, turn, slots) + shift) % np.uint64(slots)).astype(np.int64)
 
 
 def perfect_hash(keys: np.ndarray) -> np.ndarray:
@@ -64,7 +68,7 @@ def perfect_hash(keys: np.ndarray) -> np.ndarray:
     slots of their own below n. Fullest cells are placed first."""
     n = len(keys)
     out = np.zeros(-(-n // _CELL_KEYS), dtype=np.uint64)
-    cell, first, step = _hashes(keys, n, len(out))
+    cell = _cells(keys, len(out))
     order = np.argsort(cell, kind="stable")
     edges = np.searchsorted(cell[order], np.arange(len(out) + 1))
     taken = np.zeros(2 * n, dtype=bool)
@@ -73,7 +77,7 @@ def perfect_hash(keys: np.ndarray) -> np.ndarray:
         if not len(own):
             break
         for turn in range(1 << 20):
-            base = ((first[own] + np.uint64(turn) * step[own]) % np.uint64(n)).astype(np.int64)
+            base = _places(keys[own], turn, n).astype(np.int64)
             if len(np.unique(base)) < len(base):
                 continue
             busy = taken[base[0]:base[0] + n].copy()
