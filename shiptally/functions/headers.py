@@ -16,16 +16,6 @@ from pyspark.sql import functions as F
 EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
-def clean_label(c: Column) -> Column:
-    """One cleaned header label. Null stays null; numbers written as text stay text."""
-    return F.regexp_replace(F.replace(c, F.lit("\n"), F.lit(" ")), EDGE_SPACE, "")
-
-
-def clean_header(header: Column) -> Column:
-    """Every label of a header array cleaned, same length and order."""
-    return F.transform(header, clean_label)
-
-
 def display_header(clean: Column) -> Column:
     """Cleaned labels joined by ``, `` for messages; a blank cell shows as
     ``Unnamed: <0-based position>`` as a spreadsheet reader would name it."""

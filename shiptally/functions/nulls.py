@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The text values a pandas reader turns into a missing value by default. They apply to
 # account names as well as quantities, so an account literally named "NA" is null.
 NULL_TOKENS: tuple[str, ...] = (
@@ -28,8 +25,3 @@ NULL_TOKENS: tuple[str, ...] = (
     "nan",
     "null",
 )
-
-
-def null_if_token(c: Column) -> Column:
-    """``c`` unchanged, or null when it is exactly one of :data:`NULL_TOKENS`."""
-    return F.when(~c.isin(*NULL_TOKENS), c)

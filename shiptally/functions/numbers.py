@@ -9,46 +9,19 @@
   error that rejects the whole upload or sheet; it is never turned into 0.
 
 Both guard the cast with a pattern, because Spark's own cast also accepts forms such
-as ``1d`` or ``NaN`` that the comparison must not count.
+as ``1d`` or ``NaN`` that the comparison must not count. The patterns end in ``\\z``: ``$`` would
+also match before a final line break.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A plain decimal: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. No white space, no thousands separators.
-STRICT_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+STRICT_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # The lenient form: the same decimal or an infinity, with white space around it.
 # Java's \s is the ASCII white space set that pandas' number parser skips.
 LENIENT_NUMBER = (
     r"^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:inf|infinity)))\s*$"
+    r"|(?i:inf|infinity)))\s*\z"
 )
-
-
-def lenient_number(c: Column) -> Column:
-    """The quantity a lenient cell counts for: its number, or 0.0. Never null."""
-    token = F.regexp_extract(c, LENIENT_NUMBER, 1)
-    return F.when(c.rlike(LENIENT_NUMBER), token.cast("double")).otherwise(F.lit(0.0))
-
-
-def is_strict_number(c: Column) -> Column:
-    """True when ``c`` is a plain decimal; null when ``c`` is null."""
-    return c.rlike(STRICT_NUMBER)
-
-
-def is_bad_strict(c: Column) -> Column:
-    """True when ``c`` is non-null text that is not a plain decimal. Never null."""
-    return F.coalesce(c.isNotNull() & ~c.rlike(STRICT_NUMBER), F.lit(False))
-
-
-def strict_number(c: Column) -> Column:
-    """``c`` as a double when it is a plain decimal, else null.
-
-    Callers reject the upload or sheet holding a bad value (see :func:`is_bad_strict`)
-    before they use this, so a null result always comes from a null cell.
-    """
-    return F.when(c.rlike(STRICT_NUMBER), c.cast("double"))

@@ -1,4 +1,4 @@
-"""The same rules as SQL expression text, for building whole projections in one
+"""The comparison's rules as SQL expression text, for building whole projections in one
 call.
 
 Each function takes SQL expression text and returns SQL expression text; wrap the

@@ -56,7 +56,7 @@ def _hot_keys(canonical: DataFrame, by: Sequence[str], hot_key_rows: int) -> Dat
 
 def _flag_hot(df: DataFrame, hot: DataFrame, by: Sequence[str]) -> DataFrame:
     d = df.alias("d")
-    h = F.broadcast(hot.alias("h"))
+    h = hot.alias("h")
     cond = [F.col(f"d.{b}") == F.col(f"h.{b}") for b in by]
     cond.append(F.col("d.account_name").eqNullSafe(F.col("h.account_name")))
     return d.join(h, cond, "left").select(
@@ -105,7 +105,7 @@ def compare(
     by: Sequence[str] = ("period",),
     carry: Sequence[str] = ("sheet_id",),
     *,
-    identity: Sequence[str] = ("sheet_id", "row_no", "total_quantity"),
+    identity: Sequence[str] = ("sheet_id", "row_no"),
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     all_hot: bool = False,

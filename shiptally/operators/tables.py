@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.functions import sql as sqlf
@@ -44,11 +44,20 @@ class ReconcileInputError(ValueError):
 
 
 class UnknownLayoutError(ReconcileInputError):
-    pass
+    """The invoice's column names fit no layout. ``found`` holds them, cleaned."""
+
+    def __init__(self, found: Sequence[str]):
+        self.found = list(found)
+        known = ", ".join(f"'{lay.key}' with '{lay.quantity}'" for lay in LAYOUTS)
+        super().__init__(f"no invoice layout ({known}) fits the columns {self.found}")
 
 
 class MissingColumnsError(ReconcileInputError):
-    pass
+    """The register lacks the columns ``missing``, sorted; ``found`` holds what it has."""
+
+    def __init__(self, missing: Sequence[str], found: Sequence[str]):
+        self.missing, self.found = sorted(missing), list(found)
+        super().__init__(f"the register has {self.found} but needs {self.missing} as well")
 
 
 def clean_name(label) -> str:
@@ -58,30 +67,12 @@ def clean_name(label) -> str:
 def invoice_layout(invoice: DataFrame) -> Layout:
     """The layout of an invoice table from its cleaned column names."""
     names = [clean_name(c) for c in invoice.columns]
-    layout = layout_of(names)
-    if layout is None:
-        expected = "; ".join(f"{lay.key} + {lay.quantity} ({lay.name})" for lay in LAYOUTS)
-        raise UnknownLayoutError(
-            "Unrecognised invoice layout. Expected one of: "
-            + expected
-            + ". Found columns: "
-            + ", ".join(names)
-        )
-    return layout
+    if layout := layout_of(names):
+        return layout
+    raise UnknownLayoutError(names)
 
 
-def require_columns(df: DataFrame, required: Sequence[str], what: str = "register") -> None:
-    missing = sorted(set(required) - set(df.columns))
-    if missing:
-        raise MissingColumnsError(
-            f"The {what} is missing required column(s): "
-            + ", ".join(missing)
-            + "\nFound columns: "
-            + ", ".join(map(str, df.columns))
-        )
-
-
-def _pick(df: DataFrame, picks: dict[str, str], by: Sequence[str]) -> DataFrame:
+def _pick(df: DataFrame, picks: dict[str, str], by: Sequence[str], **more: Column) -> DataFrame:
     """Select columns by position of their (cleaned) names, renamed; the first of
     any repeated name wins."""
     names = list(df.columns)
@@ -94,7 +85,12 @@ def _pick(df: DataFrame, picks: dict[str, str], by: Sequence[str]) -> DataFrame:
         cols.append(F.col(tmp[i]).alias(alias))
     for b in by:
         cols.append(F.col(tmp[names.index(b)]).alias(b))
-    return positional.select(*cols)
+    return positional.select(*cols, *(c.alias(name) for name, c in more.items()))
+
+
+def _account(df: DataFrame, tokens: bool) -> str:
+    text = _as_text(df, "a")
+    return sqlf.null_if_token(text) if tokens else text
 
 
 def _as_text(df: DataFrame, column: str) -> str:
@@ -118,35 +114,38 @@ def _strict(text: str, what: str) -> str:
     )
 
 
-def register_table(register: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def register_table(register: DataFrame, by: Sequence[str] = (), tokens: bool = True) -> DataFrame:
     """``*by, account_name, ccd_quantity`` of a register table, checked."""
-    require_columns(register, REGISTER_COLUMNS)
+    if lacking := [c for c in REGISTER_COLUMNS if c not in register.columns]:
+        raise MissingColumnsError(lacking, register.columns)
     r = _pick(register, {ACCOUNT: "a", CCD_QUANTITY: "q"}, by)
     qty = sqlf.null_if_token(_as_text(r, "q"))
     return r.selectExpr(
         *by,
-        f"{sqlf.null_if_token(_as_text(r, 'a'))} AS account_name",
+        f"{_account(r, tokens)} AS account_name",
         f"{_strict(qty, CCD_QUANTITY)} AS ccd_quantity",
     )
 
 
-def canonical_invoice(invoice: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def canonical_invoice(invoice: DataFrame, by: Sequence[str] = (), tokens: bool = True) -> DataFrame:
     """``*by, account_name, total_quantity, row_no`` of an invoice table.
 
-    ``legacy`` rows pass through one by one (``row_no`` numbers them so that
-    salting can spread them); ``summary`` and ``customer`` rows with an account are
+    ``legacy`` rows pass through one by one (``row_no`` is a hash of all their columns, by
+    which salting spreads them alike in every attempt of a task); ``summary`` and ``customer`` rows with an account are
     summed per account and ``by`` group with the lenient number rule.
     """
     layout = invoice_layout(invoice)
-    inv = _pick(invoice, {layout.key: "a", layout.quantity: "q"}, by)
-    account = sqlf.null_if_token(_as_text(inv, "a"))
+    whole_row = F.xxhash64(*(F.col(f"c{i}") for i in range(len(invoice.columns))))
+    inv = _pick(invoice, {layout.key: "a", layout.quantity: "q"}, by, row_no=whole_row)
+    account = _account(inv, tokens)
     qty = sqlf.null_if_token(_as_text(inv, "q"))
     if not layout.summed:
         return inv.selectExpr(
             *by,
             f"{account} AS account_name",
             f"{_strict(qty, layout.quantity)} AS total_quantity",
-        ).withColumn("row_no", F.monotonically_increasing_id())
+            "row_no",
+        )
     return (
         inv.selectExpr(*by, f"{account} AS account_name", f"{sqlf.lenient_number(qty)} AS quantity")
         .where(F.col("account_name").isNotNull())
@@ -157,18 +156,19 @@ def canonical_invoice(invoice: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def reconcile(
-    register: DataFrame, invoice: DataFrame, by: Sequence[str] = (), **options
+    register: DataFrame, invoice: DataFrame, by: Sequence[str] = (), tokens: bool = True, **options
 ) -> tuple[DataFrame, DataFrame]:
-    """``(matched, invoice_only)`` with the report's column names:
+    """``(matched, invoice_only)`` with the report's column names. ``tokens=False`` is for
+    tables whose missing cells are null already: an account called ``NA`` is then an account.
 
     * ``Matched Accounts``: ``*by, Account Name, CCD Quantity, Total Quantity,
       Difference``;
     * ``XLSX Only Accounts``: ``*by, Account Name, TOTAL CCD Value``.
     """
-    canonical = canonical_invoice(invoice, by)
-    reg = register_table(register, by)
+    canonical = canonical_invoice(invoice, by, tokens)
+    reg = register_table(register, by, tokens)
     matched, only = cmp.compare(
-        canonical, reg, list(by), (), identity=("row_no", "total_quantity"), **options
+        canonical, reg, list(by), (), identity=("row_no",), **options
     )
     matched = matched.select(
         *by,

@@ -17,10 +17,10 @@ from shiptally.functions.naming import report_file_name as _file_name
 from shiptally.operators import compare as cmp
 from shiptally.operators import invoice as inv
 from shiptally.operators import register as reg
-from shiptally.operators.layouts import REJECTED, classify_sheets
-from shiptally.operators.rejects import rejected_rows
+from shiptally.operators.layouts import REJECTED, SUMMED_LAYOUTS, classify_sheets
+from shiptally.operators.rejects import orphan_lines, rejected_by_period, rejected_rows
 from shiptally.operators.review import near_matches, summary
-from shiptally.plans.workspace import job_dir
+from shiptally.plans.workspace import checkpointed, job_dir
 from shiptally.sinks.tables import read_report_tables, report_dir, table_row_counts, write_report_tables
 from shiptally.sinks.workbooks import export_workbooks
 from shiptally.sources.tables import INVOICE_LINES, INVOICE_SHEETS, extracted_inputs, read_table
@@ -56,6 +56,14 @@ def detect_layout(spark: SparkSession, folder: str) -> DataFrame:
     return classify_sheets(sheets).select("sheet_id", "layout", "key_column", "quantity_column")
 
 
+def _summed_cells(spark: SparkSession, folder: str, *layouts: str) -> DataFrame:
+    """Distinct lines of sheets in the summed ``layouts`` (default: all), whose quantities
+    cannot reject a sheet, so the lines are read once."""
+    accepted = inv.accepted_sheets(read_table(spark, folder, INVOICE_SHEETS))
+    accepted = accepted.where(F.col("layout").isin(*(layouts or SUMMED_LAYOUTS)))
+    return inv.accepted_cells(accepted, read_table(spark, folder, INVOICE_LINES))
+
+
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct lines of accepted sheets, legacy sheets with a bad ``Shipped``
     removed, reduced to their key and quantity cells."""
@@ -72,8 +80,7 @@ def invoice_legacy_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _layout_totals(spark: SparkSession, folder: str, layout: str) -> DataFrame:
-    cells = _cells(spark, folder).where(F.col("layout") == layout)
-    return inv.summed_totals(cells).select("sheet_id", "account_name", "total_quantity")
+    return inv.summed_totals(_summed_cells(spark, folder, layout)).select("sheet_id", "account_name", "total_quantity")
 
 
 def invoice_summary_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +96,7 @@ def invoice_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
 def coerce_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """Every summary and customer line's raw ``New Unit`` text and the number it
     counts for."""
-    return inv.coerced_lines(_cells(spark, folder)).select("sheet_id", "row_no", "raw", "quantity")
+    return inv.coerced_lines(_summed_cells(spark, folder)).select("sheet_id", "row_no", "raw", "quantity")
 
 
 def canonical_invoice(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,13 +110,13 @@ def canonical_invoice(spark: SparkSession, folder: str) -> DataFrame:
 def sum_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient ``New Unit`` totals and line counts per period and account over all
     summary and customer sheets."""
-    return inv.sum_by_account(_cells(spark, folder))
+    return inv.sum_by_account(_summed_cells(spark, folder))
 
 
 def sorted_canonical_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """Summed sheets' totals in account order with their rank, as report sheets are
     ordered."""
-    return inv.sorted_totals(_cells(spark, folder)).orderBy("sheet_id", "position")
+    return inv.sorted_totals(_summed_cells(spark, folder)).orderBy("sheet_id", "position")
 
 
 def report_file_name(
@@ -150,9 +157,13 @@ def compare_sheets(
 ) -> tuple[DataFrame, DataFrame]:
     """``(matched, invoice_only)`` with every sheet compared to its period's
     register; ``layout`` and ``account`` narrow the sheets and accounts."""
-    canonical = inv.canonical_rows(sheets, lines, account)
     if layout is not None:
-        canonical = canonical.where(F.col("layout") == layout)
+        named = classify_sheets(sheets).where(F.col("layout") == layout).select("sheet_id")
+        sheets = sheets.join(named, "sheet_id", "left_semi")
+    canonical = inv.canonical_rows(sheets, lines, account)
+    if account is not None:
+        # One account's rows are few beside all lines; both joins start from them.
+        canonical = checkpointed(canonical)
     register = reg.register_values(register_rows, account)
     return cmp.compare(canonical, register, ("period",), ("sheet_id",), **options)
 
@@ -256,9 +267,11 @@ def run_extracted_job(
     rows, sheets, lines = extracted_inputs(spark, folder)
     out_dir = out_dir or job_dir(spark, "reconcile_extracted", folder)
     report = reconcile_tables(rows, sheets, lines, **options)
-    return write_report_tables(
-        report, out_dir, run_date, rejected=rejected_rows(rows, sheets, lines)
+    rejected = rejected_by_period(rows, sheets, lines).unionByName(
+        orphan_lines(sheets, lines).withColumn("period", F.lit(None).cast("string"))
     )
+    covered = rows.select("period").unionByName(sheets.select("period"))
+    return write_report_tables(report, out_dir, run_date, rejected=rejected, covered=covered)
 
 
 def reconcile_extracted(
@@ -296,12 +309,10 @@ def report_workbook_export(
 
     rows, sheets, lines = extracted_inputs(spark, folder)
     out_dir = out_dir or job_dir(spark, "report_workbook_export", folder)
-    accepted = (
-        classify_sheets(sheets).where(F.col("layout") != REJECTED).select("sheet_id", "period")
-    )
+    accepted = inv.without_bad_sheets(sheets, lines).select("sheet_id", "period")
     report = reconcile_tables(rows, sheets, lines)
     target = f"{report_dir(out_dir, run_date)}/workbooks"
-    return export_workbooks(accepted, report, target, run_date).checkpoint(eager=True)
+    return checkpointed(export_workbooks(accepted, report, target, run_date))
 
 
 # ---------------------------------------------------------------- review reports

@@ -5,10 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shiptally.functions.headers import clean_label
+from shiptally.functions import sql
 from shiptally.functions.naming import report_file_name
-from shiptally.functions.nulls import NULL_TOKENS, null_if_token
-from shiptally.functions.numbers import is_bad_strict, lenient_number, strict_number
+from shiptally.functions.nulls import NULL_TOKENS
 from shiptally.operators import compare as cmp
 from shiptally.operators import invoice as inv
 from shiptally.operators import register as reg
@@ -17,15 +16,22 @@ from shiptally.plans.extracted import compare_sheets, reconcile_tables
 from tests import fixtures as fx
 
 
-def _values(spark, values, expr):
+def _values(spark, values, rule):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(F.expr(rule("v"))).collect()]
+
+
+def test_line_breaks_after_a_number(spark):
+    raw = ["12\n", "12\u0085", "12\u2028", "12"]
+    assert _values(spark, raw, sql.strict_number) == [None, None, None, 12.0]
+    assert _values(spark, raw, sql.is_bad_strict) == [True, True, True, False]
+    assert _values(spark, raw, sql.lenient_number) == [12.0, 0.0, 0.0, 12.0]
 
 
 def test_lenient_numbers(spark):
     raw = [" 6 ", "1e1", "-1", "inf", "-Infinity", "2.5", ".5", "1.", "+3",
            "1,200", "$5", "(3)", "1d", "TBD", "NaN", None, "", "1e", "0x10"]
-    got = _values(spark, raw, lenient_number)
+    got = _values(spark, raw, sql.lenient_number)
     want = [6.0, 10.0, -1.0, float("inf"), float("-inf"), 2.5, 0.5, 1.0, 3.0,
             0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]
     assert got == want
@@ -33,13 +39,13 @@ def test_lenient_numbers(spark):
 
 def test_strict_numbers(spark):
     raw = ["12", "-1.5", "2e3", ".5", None, "ten", "1,200", " 12", "12 units", "inf", "NaN"]
-    assert _values(spark, raw, strict_number) == [12.0, -1.5, 2000.0, 0.5] + [None] * 7
-    bad = _values(spark, raw, is_bad_strict)
+    assert _values(spark, raw, sql.strict_number) == [12.0, -1.5, 2000.0, 0.5] + [None] * 7
+    bad = _values(spark, raw, sql.is_bad_strict)
     assert bad == [False, False, False, False, False, True, True, True, True, True, True]
 
 
 def test_null_tokens(spark):
-    got = _values(spark, list(NULL_TOKENS) + ["Acme", " NA", "na"], null_if_token)
+    got = _values(spark, list(NULL_TOKENS) + ["Acme", " NA", "na"], sql.null_if_token)
     assert got == [None] * len(NULL_TOKENS) + ["Acme", " NA", "na"]
 
 
@@ -56,8 +62,8 @@ def test_null_tokens(spark):
     ],
 )
 def test_header_cleaning(spark, raw, clean):
-    assert _values(spark, [raw], clean_label) == [clean]
-    assert _values(spark, [clean], clean_label) == [clean]
+    assert _values(spark, [raw], sql.clean_label) == [clean]
+    assert _values(spark, [clean], sql.clean_label) == [clean]
 
 
 @pytest.mark.parametrize(

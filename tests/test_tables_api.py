@@ -45,15 +45,15 @@ def test_unknown_layout_is_reported_before_missing_register_columns(spark):
     invoice = _invoice(spark, ["Account Name", "Total Quantity"], [("A", "1")])
     with pytest.raises(tables.UnknownLayoutError) as err:
         tables.reconcile(bad_register, invoice)
-    assert "customer" in str(err.value) and "Account Name, Total Quantity" in str(err.value)
+    assert err.value.found == ["Account Name", "Total Quantity"]
 
 
 def test_missing_register_columns(spark):
     invoice = _invoice(spark, ["Ship To", "New Unit"], [("A", "1")])
     with pytest.raises(tables.MissingColumnsError) as err:
         tables.reconcile(_register(spark, names=("Account", "Qty")), invoice)
-    assert "Account Name, CCD Quantity" in str(err.value)
-    assert "Found columns: Account, Qty" in str(err.value)
+    assert err.value.missing == ["Account Name", "CCD Quantity"]
+    assert err.value.found == ["Account", "Qty"]
 
 
 def test_register_text_quantity_fails_when_evaluated(spark):
