@@ -2,13 +2,15 @@
 
     python -m shiptally files --registers DIR --invoices DIR --out DIR [--run-date YYYY-MM-DD]
     python -m shiptally tables --input DIR --out DIR [--run-date YYYY-MM-DD]
+    python -m shiptally pair --register FILE --invoice FILE --out DIR [--run-date YYYY-MM-DD]
 
 ``files`` reads register CSV files and invoice workbooks from folders (the
 billing period comes from a ``period=yyyy-MM`` folder in each path). ``tables``
 reads the extracted tables ``register_rows``, ``invoice_sheets`` and
 ``invoice_lines`` stored as Parquet under one folder. Both write the two report
 tables partitioned by period and the rejected inputs; ``files`` also writes one
-report workbook per invoice workbook. Spark settings come from the usual
+report workbook per invoice workbook. ``pair`` compares one register CSV file with one
+invoice workbook, in any folders, or says why it cannot. Spark settings come from the usual
 ``spark-submit`` options or ``spark-defaults.conf``.
 """
 
@@ -28,9 +30,13 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("--invoices", required=True)
     t = sub.add_parser("tables", help="compare extracted invoice sheets with register rows")
     t.add_argument("--input", required=True)
-    for p in (f, t):
+    one = sub.add_parser("pair", help="compare one invoice workbook with one register CSV file")
+    one.add_argument("--register", required=True)
+    one.add_argument("--invoice", required=True)
+    for p in (f, t, one):
         p.add_argument("--out", required=True)
         p.add_argument("--run-date", default=dt.date.today().isoformat())
+    for p in (f, t):
         p.add_argument(
             "--hot-key-rows",
             type=int,
@@ -42,6 +48,15 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"shiptally-{args.job}").getOrCreate()
+    if args.job == "pair":
+        from shiptally.operators.tables import ReconcileInputError
+        from shiptally.plans.pairs import run_pair
+
+        try:
+            print(run_pair(spark, args.register, args.invoice, args.out, args.run_date))
+        except ReconcileInputError as error:
+            parser.exit(1, f"{error}\n")
+        return
     options = {"hot_key_rows": args.hot_key_rows, "salt_buckets": args.salt_buckets}
     if args.job == "files":
         from shiptally.plans.files import run_files_job_on

@@ -13,6 +13,7 @@ REGISTER_FILES = "register_files"
 INVOICE_SHEETS = "invoice_sheets"
 INVOICE_LINES = "invoice_lines"
 INVOICE_WORKBOOKS = "invoice_workbooks"
+UPLOAD_PAIRS = "upload_pairs"
 
 
 # Column types of the input tables. Declaring them skips reading Parquet footers to
@@ -29,6 +30,10 @@ SCHEMAS = {
     ),
     INVOICE_LINES: "sheet_id bigint, row_no bigint, cells array<string>",
     INVOICE_WORKBOOKS: "path string, period string, modified_at timestamp, length bigint, content binary",
+    UPLOAD_PAIRS: (
+        "pair_id bigint, submitted_at timestamp, register_name string, register_content binary, "
+        "invoice_name string, invoice_content binary"
+    ),
 }
 
 
