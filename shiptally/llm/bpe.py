@@ -14,7 +14,7 @@ stands around them. A chunk without such a place becomes part of the joint.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -152,6 +152,12 @@ def _shared(df: DataFrame, path: str):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
+def encoder(documents: DataFrame, vocabulary: str) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """For tasks that go on with the tokens: a function from a batch, texts first, to
+    batches of its other columns and token_ids."""
+    return _encode_rows(_shared(documents, vocabulary))
+
+
 def _fields(df: DataFrame) -> str:
     return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in df.schema.fields)
 
@@ -166,7 +172,7 @@ def encode(documents: DataFrame, vocabulary: str, *keep: str) -> DataFrame:
     """
     kept = documents.select(*keep)
     source = documents.select(F.coalesce("text", F.lit("")).alias("text"), *keep)
-    return per_batch(source, _encode_rows(_shared(documents, vocabulary)), _fields(kept) + "token_ids binary")
+    return per_batch(source, encoder(documents, vocabulary), _fields(kept) + "token_ids binary")
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:

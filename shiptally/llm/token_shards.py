@@ -51,13 +51,13 @@ def slot(sequence: Column, size: int, key: int) -> Column:
     return placed(sequence)
 
 
-def _stream(end_token: int):
+def _stream(encode, end_token: int):
     """Tokens of each text with an end token, and where they begin in the task's stream."""
     end = np.array([end_token], dtype="<u2").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, at = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (part for texts in batches for part in encode(texts)):
             tokens = [np.frombuffer(t.as_py(), "<u4").astype("<u2").tobytes() + end for t in batch.column(0)]
             sizes = np.array([len(t) // 2 for t in tokens], dtype=np.int64)
             starts = at + np.cumsum(sizes) - sizes
@@ -84,8 +84,9 @@ def write_shards(
     ship_package(spark)
     # Written before it is numbered, so a repeated task cannot change any place.
     streams = stored(
-        bpe.encode(documents, vocabulary).mapInArrow(
-            _stream(end_token), "task long, start long, size long, tokens binary"
+        documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+            _stream(bpe.encoder(documents, vocabulary), end_token),
+            "task long, start long, size long, tokens binary"
         )
     )
     # One row for each task.
