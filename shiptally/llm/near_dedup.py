@@ -11,6 +11,11 @@ but with two centres: the member that shares most sketches over all (an original
 more in common with its copies than they have among themselves) and one by lot, another
 in each bucket. Each pair is then verified by aligning the two shingle sequences within
 the band that a sufficient similarity allows.
+
+That links most copies at little cost. Where a bucket still holds texts of several
+groups, those outside its largest group are compared with all the others, block against
+block. Shared shingles are counted for all pairs of two blocks at once, and only pairs
+that share enough are aligned. Blocks give back which groups they join, never pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +36,10 @@ SHINGLE = 5
 SKETCHES = 24
 #: Shingles in a sketch.
 ORDERED = 4
+#: Texts and shingles in a block, on average.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
+#: Up to so many texts, those that share a shingle are counted pair by pair.
+_RARE = 32
 _SEEDS = words.mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -118,6 +127,108 @@ def _similarity_rows(least: float):
     return rows
 
 
+def shared_shingles(texts: list[np.ndarray]) -> np.ndarray:
+    """How many labelled shingles each text has in common with each other one."""
+    n = len(texts)
+    out = np.zeros((n, n), dtype=np.float32)
+    owner = np.repeat(np.arange(n), [len(t) for t in texts])
+    value = np.concatenate(texts)
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    _, column, count = np.unique(value, return_inverse=True, return_counts=True)
+    rare = count[column] <= _RARE
+    who, what = owner[rare], column[rare]
+    for step in range(1, min(_RARE, n)):
+        pair = np.flatnonzero(what[step:] == what[:-step])
+        if not len(pair):
+            break
+        out += np.bincount(who[pair] * n + who[pair + step], minlength=n * n).reshape(n, n)
+    out += out.T
+    who, what = owner[~rare], np.unique(column[~rare], return_inverse=True)[1]
+    for lo in range(0, what[-1] + 1 if len(what) else 0, 4096):
+        here = slice(*np.searchsorted(what, [lo, lo + 4096]))
+        has = np.zeros((n, 4096), dtype=np.float32)
+        has[who[here], what[here] - lo] = 1
+        out += has @ has.T
+    return out
+
+
+def joined_groups(texts: list[np.ndarray], group: np.ndarray, block: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of groups that links between ``texts`` join, no more than it takes to connect them.
+
+    Where the texts come from two blocks, only those of different blocks are compared.
+    """
+    size = np.array([len(t) for t in texts])
+    common = shared_shingles(texts)
+    enough = common >= least * (size[:, None] + size - common) - 1e-3
+    if (block != block[0]).any():
+        enough &= block[:, None] != block
+    now, out = group.copy(), []
+    for a in range(len(texts)):
+        for b in np.flatnonzero(enough[a, :a] & (now[:a] != now[a])):
+            if now[a] == now[b]:
+                continue
+            both = common_in_order(texts[a], texts[b], least)
+            if both / (size[a] + size[b] - both) >= least:
+                out.append((int(group[a]), int(group[b])))
+                now[now == now[b]] = now[a]
+    return out
+
+
+def _join_rows(least: float):
+    def rows(table: pa.Table) -> pa.Table:
+        texts = []
+        for block in words.blocks(table["text"]):
+            h = block.hashes()
+            texts += [shingles(h[lo:hi]) for lo, hi in zip(block.first[:-1], block.first[1:], strict=True)]
+        found = joined_groups(texts, table["component"].to_numpy(), table["block"].to_numpy(), least)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return rows
+
+
+def _joined_later(shared: DataFrame, groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Groups (a, b) that belong together by links within buckets.
+
+    ``shared`` has id, n_shingles and bucket, ``groups`` the id and component of linked
+    texts, ``texts`` id and text.
+    """
+    members = stored(
+        shared.join(groups, "id", "left")
+        .select("id", "n_shingles", "bucket", F.coalesce("component", "id").alias("component"))
+    )
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")
+    )
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_SHINGLES))
+    loose = F.ceil(F.greatest((F.col("n") - F.col("main.n")) / BLOCK, (F.col("size") - F.col("main.size")) / BLOCK_SHINGLES))
+    main = F.ceil(F.greatest(F.col("main.n") / BLOCK, F.col("main.size") / BLOCK_SHINGLES))
+    # Two texts have met as centres. Of buckets with the same members one is enough.
+    mixed = stored(
+        parts.groupBy("bucket")
+        .agg(F.max(F.struct("n", "component", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+             F.sum("ids").alias("ids"), F.count("*").alias("parts"))
+        .filter("parts > 1 and n > 2")
+        .groupBy("n", "ids").agg(F.min(F.struct("bucket", "main", "size")).alias("one"))
+        .select("n", "one.*")
+        .select("bucket", F.col("main.component").alias("largest"), F.when(blocks == 1, 1).otherwise(loose).alias("loose"),
+                F.when(blocks == 1, 0).otherwise(main).alias("main"))
+    )
+    # Blocks of the largest group come after the others and do not meet each other.
+    settled = (F.col("component") == F.col("largest")) & (F.col("main") > 0)
+    lot = F.xxhash64("id", F.lit(1))
+    placed = members.join(mixed, "bucket").select(
+        "id", "component", "bucket",
+        F.when(settled, F.col("loose") + F.pmod(lot, F.greatest("main", F.lit(1)))).otherwise(F.pmod(lot, F.col("loose"))).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.when(settled, F.col("loose")).otherwise(F.col("loose") + F.col("main")) - 1)).alias("other"),
+    )
+    return (
+        placed.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+        .join(texts, "id").select("bucket", "low", "high", "block", "component", "text")
+        .groupBy("bucket", "low", "high").applyInArrow(_join_rows(least), "a long, b long")
+    )
+
+
 def _rows(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
@@ -175,8 +286,7 @@ def find_near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
         .filter((F.col("a") != F.col("b")) & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(least)))
         .select("a", "b").distinct()
     )
-    needed = texts.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "id", "left_semi")
-    needed = needed.select("id", F.struct("doc_id", "text_key").alias("which"))
+    needed = texts.join(known, "id", "left_semi").select("id", F.struct("doc_id", "text_key").alias("which"))
     compared = stored(
         rows.withColumn("which", F.struct("doc_id", "text_key")).join(needed, "which")
         .select("id", "text").dropDuplicates(["id"])
@@ -189,8 +299,13 @@ def find_near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
             _similarity_rows(least), "a long, b long, similarity double",
         ).filter(F.col("similarity") >= least)
     )
-    grouped = texts.join(components(links), "id", "left").select(
-        "words_a", "words_b", "copies", "doc_id", F.coalesce("component", "id").alias("component")
+    linked = stored(components(links))
+    joined = components(stored(_joined_later(shared, linked, compared, least))).select(
+        F.col("id").alias("component"), F.col("component").alias("whole")
+    )
+    grouped = (
+        texts.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")).join(joined, "component", "left")
+        .select("words_a", "words_b", "copies", "doc_id", F.coalesce("whole", "component").alias("component"))
     )
     order = F.struct(F.col("doc_id").isNull(), "doc_id")
     groups = grouped.groupBy("component").agg(

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shiptally.llm import (
@@ -19,6 +20,7 @@ from shiptally.llm import (
     substring_dedup,
     token_shards,
     url_filter,
+    words,
 )
 from shiptally.llm.storage import chosen_documents
 
@@ -111,6 +113,40 @@ def test_near_copies(corpus, empty):
     assert near_dedup.find_near_copies(empty).count() == 0
 
 
+def test_near_copies_of_a_text_that_is_missing(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 40)
+    rng = random.Random(8)
+    page, texts = _words(rng, 200), []
+    for _ in range(240):
+        own = list(page)
+        for at in rng.sample(range(0, 200, 4), 3):
+            own[at] = f"own{rng.random()}"
+        texts.append(own)
+    ids = [near_dedup.shingles(next(words.blocks(pa.array([" ".join(t)]))).hashes()) for t in texts]
+    group = list(range(len(ids)))
+    for a in range(len(ids)):
+        for b in range(a):
+            common = near_dedup.common_in_order(ids[a], ids[b], 0.8)
+            if common >= 0.8 * (len(ids[a]) + len(ids[b]) - common):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_dedup.find_near_copies(table).collect()}
+    assert 1 < len(set(group)) < 200
+    assert [got[i] for i in range(len(ids))] == group
+
+
+def test_shared_shingles_are_counted_for_all_pairs(monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = [rng.choice(300, rng.integers(1, 200), replace=False).astype(np.uint64) for _ in range(50)]
+    want = [[len(np.intersect1d(a, b)) if a is not b else 0 for b in texts] for a in texts]
+    for rare in (1, 16, 64):
+        monkeypatch.setattr(near_dedup, "_RARE", rare)
+        got = near_dedup.shared_shingles(texts)
+        np.fill_diagonal(got, 0)
+        assert (got == want).all()
+
+
 def test_shingle_order_counts():
     a = np.arange(100, dtype=np.uint64)
     assert near_dedup.common_in_order(a, np.roll(a, 50), 0.1) == 50
