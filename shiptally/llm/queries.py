@@ -93,8 +93,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_without_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without later copies of runs of three lines or more."""
-    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), least_lines=3)
+    """Each document without later copies of runs of three lines, or of 50 words, or more."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), least_lines=3, least_words=50)
 
 
 def training_order(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -210,6 +210,21 @@ def test_later_copies_of_line_runs_go(corpus, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_later_copies_of_long_lines_go_however_few(spark):
+    rng = random.Random(6)
+    long, half, other = (" ".join(_words(rng, n)) for n in (50, 25, 26))
+    texts = [f"{long}\nstock line", f"own\n\n{long}", f"stock line\n{half}\n{other}\nx", f"y\n{half}\n{other}", half, long]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [texts[0], "own\n", texts[2], "y", half, ""]
+    got = {r.doc_id: r.kept_text for r in line_dedup.remove_repeated_lines(table, 3, 50).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+    # Three shared lines that have 50 words only together, where a run needs five lines otherwise.
+    parts = "\n".join(" ".join(_words(rng, n)) for n in (10, 15, 25))
+    table = spark.createDataFrame([(0, f"a\n{parts}"), (1, f"{parts}\nb")], "doc_id long, text string")
+    got = {r.doc_id: r.kept_text for r in line_dedup.remove_repeated_lines(table, 5, 50).collect()}
+    assert got == {0: f"a\n{parts}", 1: "b"}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))
