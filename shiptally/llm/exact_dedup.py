@@ -141,11 +141,19 @@ def _find(asked: pa.Table, index: pa.Table) -> pa.Table:
 
 
 def look_up(asked: DataFrame, index: DataFrame, n_buckets: int) -> DataFrame:
-    """Winner and group size of each ``asked`` digest (distinct); nulls where unknown."""
+    """Winner and group size of each ``asked`` digest (distinct); nulls where unknown.
+
+    Where more digests are asked for than the index holds, those of a bucket are dealt over
+    several groups with a copy of the bucket each, so that no group grows with the table.
+    """
     ship_package(asked.sparkSession)
+    asked = stored(asked)
+    parts = max(1, -(-asked.count() // (n_buckets * BUCKET_KEYS)))
+    part = F.pmod(F.xxhash64("digest", F.lit(1)), F.lit(parts)).alias("part")
+    copies = index.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     return (
-        asked.select(_bucket(n_buckets), "digest").groupBy("bucket")
-        .cogroup(index.groupBy("bucket"))
+        asked.select(_bucket(n_buckets), part, "digest").groupBy("bucket", "part")
+        .cogroup(copies.groupBy("bucket", "part"))
         .applyInArrow(_find, "digest binary, keep_id long, group_size long")
     )
 

@@ -103,6 +103,22 @@ def test_unknown_digests_have_no_winner(spark):
     assert got == {*range(12), None}
 
 
+def test_lookups_are_dealt_over_groups_of_bounded_size(spark, monkeypatch):
+    find = exact_dedup._find
+
+    def bounded(asked, index):
+        assert len(asked) < 200
+        return find(asked, index)
+
+    monkeypatch.setattr(exact_dedup, "_find", bounded)
+    monkeypatch.setattr(exact_dedup, "BUCKET_KEYS", 100)
+    digests = [(hashlib.sha256(str(i).encode()).digest(), i, 2) for i in range(1000)]
+    table = spark.createDataFrame(digests, "digest binary, keep_id long, group_size long")
+    index, n = exact_dedup.build_index(table.filter("keep_id < 12"))
+    got = Counter(r.keep_id for r in exact_dedup.look_up(table.select("digest"), index, n).collect())
+    assert got == {None: 988} | dict.fromkeys(range(12), 1)
+
+
 def test_near_copies(corpus, empty):
     got = {(r.doc_id, r.group_id) for r in near_dedup.find_near_copies(corpus).collect()}
     groups = defaultdict(set)
