@@ -59,14 +59,14 @@ def _reaches(block: words.Block, window: int, seed: int):
 
 def _seed_rows(window: int, seed: int):
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, tags = batch.column(0), batch.column(1)
+        ids, keys = batch.column(0), batch.column(1)
         for block in words.blocks(batch.column(2)):
             text, place, anchor, reach = _reaches(block, window, seed)
             if len(text):
                 row = pa.array(text + block.rows.start)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(row), tags.take(row), pa.array(place), pa.array(anchor), pa.array(reach)],
-                    ["doc_id", "tag", "place", "anchor", "reach"],
+                    [ids.take(row), keys.take(row), pa.array(place), pa.array(anchor), pa.array(reach)],
+                    ["doc_id", "text_key", "place", "anchor", "reach"],
                 )
 
     return rows
@@ -76,7 +76,7 @@ def _stretch_rows(window: int):
     """Each stretch of the listed reaches with its hash and number of occurrences."""
 
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, tags, lists = batch.column(0), batch.column(1), batch.column(3)
+        ids, keys, lists = batch.column(0), batch.column(1), batch.column(3)
         for block in words.blocks(batch.column(2)):
             here = lists.slice(block.rows.start, block.rows.stop - block.rows.start)
             flat = here.flatten()
@@ -94,9 +94,9 @@ def _stretch_rows(window: int):
             stretch = words.span_hashes(sums, begin, begin + window, words._BASES[1])
             row = pa.array(text[reach] + block.rows.start)
             yield pa.RecordBatch.from_arrays(
-                [ids.take(row), tags.take(row), pa.array(start), pa.array(stretch.view(np.int64)),
+                [ids.take(row), keys.take(row), pa.array(start), pa.array(stretch.view(np.int64)),
                  pa.array(copies[reach])],
-                ["doc_id", "tag", "start", "stretch", "copies"],
+                ["doc_id", "text_key", "start", "stretch", "copies"],
             )
 
     return rows
@@ -130,7 +130,7 @@ def _cut_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_ranges(documents: DataFrame, window: int = 35, seed: int = 10) -> DataFrame:
-    """Word ranges that lie in a repeat: doc_id, tag (of the text), start, end.
+    """Word ranges that lie in a repeat: doc_id, text_key, start, end.
 
     Ranges of one document may overlap.
     """
@@ -138,7 +138,7 @@ def repeated_ranges(documents: DataFrame, window: int = 35, seed: int = 10) -> D
         raise ValueError(f"needs 0 < seed <= window < {_MASK}")
     docs = _keyed(documents)
     seeds = per_batch(
-        docs, _seed_rows(window, seed), "doc_id long, tag short, place long, anchor long, reach long"
+        docs, _seed_rows(window, seed), "doc_id long, text_key long, place long, anchor long, reach long"
     )
     repeats = stored(
         seeds.groupBy("anchor")
@@ -148,22 +148,22 @@ def repeated_ranges(documents: DataFrame, window: int = 35, seed: int = 10) -> D
     marked = stored(seeds.join(repeats, "anchor"))
     kinds = stored(
         marked.filter("not alike").groupBy("anchor", "reach")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "tag", "place")).alias("one"))
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "place")).alias("one"))
     )
-    whole = marked.filter("alike").select("doc_id", "tag", "place").unionByName(
+    whole = marked.filter("alike").select("doc_id", "text_key", "place").unionByName(
         marked.filter("not alike")
         .join(kinds.filter("copies > 1").select("anchor", "reach"), ["anchor", "reach"])
-        .select("doc_id", "tag", "place")
+        .select("doc_id", "text_key", "place")
     )
-    open_reaches = kinds.select("one.*", F.least("copies", F.lit(2)).alias("copies")).groupBy("doc_id", "tag").agg(
+    open_reaches = kinds.select("one.*", F.least("copies", F.lit(2)).alias("copies")).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("place", "copies")).alias("reaches")
     )
     stretches = stored(
         per_batch(
-            docs.join(open_reaches, same(docs, open_reaches, "doc_id", "tag"))
-            .select(docs["doc_id"], docs["tag"], "text", "reaches"),
+            docs.join(open_reaches, same(docs, open_reaches, "doc_id", "text_key"))
+            .select(docs["doc_id"], docs["text_key"], "text", "reaches"),
             _stretch_rows(window),
-            "doc_id long, tag short, start long, stretch long, copies long",
+            "doc_id long, text_key long, start long, stretch long, copies long",
         )
     )
     # The complement as join key gives both sides a shuffle of their own, which Spark
@@ -174,15 +174,15 @@ def repeated_ranges(documents: DataFrame, window: int = 35, seed: int = 10) -> D
     partly = stretches.filter("copies = 1").withColumn("key", F.bitwise_not("stretch")).join(again, "key")
     start = F.shiftright("place", 2 * _OFFSET_BITS)
     return whole.select(
-        "doc_id", "tag", start.alias("start"), (start + F.col("place").bitwiseAND(_MASK) + window).alias("end")
-    ).unionByName(partly.select("doc_id", "tag", "start", (F.col("start") + window).alias("end")))
+        "doc_id", "text_key", start.alias("start"), (start + F.col("place").bitwiseAND(_MASK) + window).alias("end")
+    ).unionByName(partly.select("doc_id", "text_key", "start", (F.col("start") + window).alias("end")))
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("tag"),
+        F.xxhash64(text).alias("text_key"),
         text.alias("text"),
     )
 
@@ -199,12 +199,12 @@ def remove_repeats(documents: DataFrame, window: int = 35, seed: int = 10) -> Da
     kept. Other columns are ignored. An empty table gives an empty result.
     """
     docs = _keyed(documents)
-    ranges = repeated_ranges(documents, window, seed).groupBy("doc_id", "tag").agg(
+    ranges = repeated_ranges(documents, window, seed).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("start", "end")).alias("ranges")
     )
     return per_batch(
-        docs.join(ranges, same(docs, ranges, "doc_id", "tag"), "left")
-        .select(docs["doc_id"], docs["tag"], "text", "ranges"),
+        docs.join(ranges, same(docs, ranges, "doc_id", "text_key"), "left")
+        .select(docs["doc_id"], docs["text_key"], "text", "ranges"),
         _cut_rows,
         "doc_id long, n_words long, n_removed long, kept_text string,"
         " removed array<struct<start:long,end:long>>",

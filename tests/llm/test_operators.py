@@ -71,6 +71,15 @@ def test_repeated_passages_are_cut_exactly(corpus, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_texts_without_a_doc_id_are_told_apart(spark):
+    rng = random.Random(7)
+    passage = " ".join(_words(rng, 12))
+    texts = [f"{passage} own{i}" if i % 2 else f"own{i} " + " ".join(_words(rng, 14)) for i in range(1500)]
+    table = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    got = Counter(r.kept_text for r in substring_dedup.remove_repeats(table, window=12, seed=5).collect())
+    assert got == Counter(f"own{i}" if i % 2 else t for i, t in enumerate(texts))
+
+
 def test_exact_copies(corpus, empty):
     groups = defaultdict(list)
     for r in _corpus():
