@@ -26,7 +26,7 @@ BUCKET_KEYS = 4096
 _CELL_KEYS = 3
 _TURN = 0x9E3779B97F4A7C15
 
-_INDEX = "bucket long, cells binary, digests binary, winners array<long>, sizes array<long>"
+_INDEX = "bucket long, cells binary, digests binary, winners array<long>, keys array<long>, sizes array<long>"
 
 
 def digests(documents: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ def digests(documents: DataFrame) -> DataFrame:
 
 
 def winners(rows: DataFrame) -> DataFrame:
-    """The row that stays of each digest: most code points, then smallest doc_id."""
-    order = F.struct(-F.col("n_points"), F.col("doc_id").isNull(), "doc_id")
-    return rows.groupBy("digest").agg(
-        F.min(order)["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
+    """The row that stays of each digest: most code points, then smallest doc_id and text_key."""
+    order = F.struct(-F.col("n_points"), F.col("doc_id").isNull(), "doc_id", "text_key")
+    return rows.groupBy("digest").agg(F.min(order).alias("one"), F.count("*").alias("group_size")).select(
+        "digest", F.col("one.doc_id").alias("keep_id"), F.col("one.text_key").alias("keep_key"), "group_size"
     )
 
 
@@ -104,10 +104,12 @@ def _build(table: pa.Table) -> pa.Table:
             "cells": [cells.tobytes()],
             "digests": [keys[order].tobytes()],
             "winners": [table["keep_id"].take(pa.array(order)).to_pylist()],
+            "keys": [table["keep_key"].take(pa.array(order)).to_pylist()],
             "sizes": [table["group_size"].take(pa.array(order)).to_pylist()],
         },
         schema=pa.schema([("bucket", pa.int64()), ("cells", pa.binary()), ("digests", pa.binary()),
-                          ("winners", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))]),
+                          ("winners", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64())),
+                          ("sizes", pa.list_(pa.int64()))]),
     )
 
 
@@ -117,17 +119,19 @@ def _bucket(n_buckets: int) -> Column:
 
 def build_index(known: DataFrame) -> tuple[DataFrame, int]:
     """Index over ``known`` (digest, keep_id, group_size; a digest once) and its number
-    of buckets, which grows with the table."""
+    of buckets, which grows with the table. keep_key, the text_key of the winner, is optional."""
     ship_package(known.sparkSession)
+    if "keep_key" not in known.columns:
+        known = known.withColumn("keep_key", F.lit(None).cast("long"))
     known = stored(known)
     n_buckets = max(1, -(-known.count() // BUCKET_KEYS))
-    buckets = known.select(_bucket(n_buckets), "digest", "keep_id", "group_size").groupBy("bucket")
+    buckets = known.select(_bucket(n_buckets), "digest", "keep_id", "keep_key", "group_size").groupBy("bucket")
     return stored(buckets.applyInArrow(_build, _INDEX)), n_buckets
 
 
 def _find(asked: pa.Table, index: pa.Table) -> pa.Table:
     n = len(asked)
-    winner, size = [None] * n, [None] * n
+    winner, key, size = [None] * n, [None] * n, [None] * n
     if n and len(index):
         keys = np.frombuffer(b"".join(asked["digest"].to_pylist()), dtype=np.uint8).reshape(-1, 32)
         known = np.frombuffer(index["digests"][0].as_py(), dtype=np.uint8).reshape(-1, 32)
@@ -135,8 +139,9 @@ def _find(asked: pa.Table, index: pa.Table) -> pa.Table:
         hit = (known[slot] == keys).all(axis=1)
         at = pa.array(slot, mask=~hit)
         winner = index["winners"].combine_chunks().flatten().take(at)
+        key = index["keys"].combine_chunks().flatten().take(at)
         size = index["sizes"].combine_chunks().flatten().take(at)
-    return pa.table({"digest": asked["digest"], "keep_id": pa.array(winner, pa.int64()),
+    return pa.table({"digest": asked["digest"], "keep_id": pa.array(winner, pa.int64()), "keep_key": pa.array(key, pa.int64()),
                      "group_size": pa.array(size, pa.int64())})
 
 
@@ -154,7 +159,7 @@ def look_up(asked: DataFrame, index: DataFrame, n_buckets: int) -> DataFrame:
     return (
         asked.select(_bucket(n_buckets), part, "digest").groupBy("bucket", "part")
         .cogroup(copies.groupBy("bucket", "part"))
-        .applyInArrow(_find, "digest binary, keep_id long, group_size long")
+        .applyInArrow(_find, "digest binary, keep_id long, keep_key long, group_size long")
     )
 
 
@@ -163,8 +168,8 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, keep_id, group_size, kept, text_sha256 and text_key. A null text is
     empty. Among equal texts the one with most code points stays, then the smallest
-    doc_id, a null doc_id last. Rows that repeat a document count each, and those of the
-    document that stays are all flagged kept. An empty table gives an empty result.
+    doc_id, a null doc_id last. Rows that repeat a document count each, and those with
+    the doc_id and text of the one that stays are all flagged kept. An empty table gives an empty result.
     """
     rows = stored(digests(documents))
     index, n_buckets = build_index(winners(rows).filter("group_size > 1"))
@@ -174,11 +179,12 @@ def find_copies(documents: DataFrame) -> DataFrame:
     key = F.struct("digest").alias("key")
     new = rows.select("*", key).join(answers.filter("group_size is null").select(key), "key")
     chosen = stored(answers.filter("group_size is not null").unionByName(winners(new)))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_key") == F.col("keep_key"))
     return rows.join(chosen, "digest").select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        kept.alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         "text_key",
     )

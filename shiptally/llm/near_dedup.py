@@ -244,8 +244,8 @@ def find_near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
 
     Texts with the same words are one text, whatever white space separates them. Texts
     without words, null included, are copies of each other. A row that repeats a document
-    counts, and all rows of the document that stays are flagged kept. A null doc_id sorts
-    last. An empty table gives an empty result.
+    counts, and all rows with the doc_id and text of the document that stays are flagged
+    kept. A null doc_id sorts last. An empty table gives an empty result.
     """
     rows = _rows(documents)
     sketched = stored(per_batch(
@@ -305,16 +305,16 @@ def find_near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
     )
     grouped = (
         texts.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")).join(joined, "component", "left")
-        .select("words_a", "words_b", "copies", "doc_id", F.coalesce("whole", "component").alias("component"))
+        .select("words_a", "words_b", "copies", "doc_id", "text_key", F.coalesce("whole", "component").alias("component"))
     )
-    order = F.struct(F.col("doc_id").isNull(), "doc_id")
-    groups = grouped.groupBy("component").agg(
-        F.min(order)["doc_id"].alias("group_id"), F.sum("copies").alias("group_size")
+    groups = grouped.groupBy("component").agg(F.min(first).alias("one"), F.sum("copies").alias("group_size")).select(
+        "component", F.col("one.doc_id").alias("group_id"), F.col("one.text_key").alias("keep_key"), "group_size"
     )
     classes = stored(
         grouped.select("words_a", "words_b", F.bitwise_not("component").alias("key"))
         .join(groups.withColumn("key", F.bitwise_not("component")), "key").drop("key", "component")
     )
+    kept = F.col("doc_id").eqNullSafe(F.col("group_id")) & (F.col("text_key") == F.col("keep_key"))
     return sketched.join(classes, ["words_a", "words_b"]).select(
-        "doc_id", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"), "text_key"
+        "doc_id", "group_id", "group_size", kept.alias("kept"), "text_key"
     )

@@ -96,6 +96,17 @@ def test_exact_copies(corpus, empty):
     assert exact_dedup.find_copies(empty).count() == 0
 
 
+def test_one_document_of_a_group_stays_when_doc_ids_are_null_or_repeated(spark):
+    page = _words(random.Random(9), 100)
+    other = [w + "x" for w in page]
+    near = [(None, " ".join([*page[:-1], f"end{i}"])) for i in range(4)] + [(7, " ".join([*other[:-1], f"end{i}"])) for i in range(4)]
+    found = near_dedup.find_near_copies(spark.createDataFrame(near, "doc_id long, text string"))
+    assert Counter(r.group_id for r in found.filter("kept").collect()) == {None: 1, 7: 1}
+    exact = [(None, "a b"), (None, "a\nb"), (None, "a\tb"), (7, "c d"), (7, "c\nd"), (7, "c\td"), (8, "c  d e")]
+    found = exact_dedup.find_copies(spark.createDataFrame(exact, "doc_id long, text string"))
+    assert Counter(r.keep_id for r in found.filter("kept").collect()) == {None: 1, 7: 1, 8: 1}
+
+
 def test_perfect_hash_fills_every_slot_and_rejects_strangers():
     keys = np.frombuffer(b"".join(hashlib.sha256(bytes([i % 256, i // 256])).digest() for i in range(5000)), np.uint8)
     for n in (1, 2, 3, 700, 5000):
