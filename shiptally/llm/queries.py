@@ -12,11 +12,13 @@ from shiptally.llm import (
     bpe,
     embedding_dedup,
     exact_dedup,
+    language_id,
     line_dedup,
     mixing,
     near_dedup,
     quality,
     substring_dedup,
+    token_alignment,
     token_shards,
     url_filter,
 )
@@ -102,3 +104,23 @@ def training_order(spark: SparkSession, folder: str, vocabulary: str | None = No
     vocabulary = vocabulary or _default_vocabulary()
     records = token_shards.write_shards(_table(spark, folder, "documents"), scratch_dir(spark), vocabulary)
     return records.select("slot", "shard", "byte_offset", F.sha2("tokens", 256).alias("tokens_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that learned on two thirds of the documents."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_id.train(documents.filter(~held_out))
+    found = language_id.identify(documents.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.drop("text")
+
+
+def aligned_tokens(
+    spark: SparkSession, folder: str, byte_level: str | None = None, pieces: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, with a digest of the groups."""
+    pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = _table(spark, folder, "documents")
+    found = token_alignment.align_tokens(documents, byte_level or _default_vocabulary(), pieces, "doc_id")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
