@@ -14,9 +14,11 @@ the stretches between such places are aligned by themselves and remembered by ea
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +37,15 @@ VECTOR_PAIRS = 1 << 16
 FAN = 16
 #: Distinct pairs that a task holds for lookups, 40 bytes each. More of them take further passes.
 HELD_PAIRS = 1 << 22
-#: Stretches that a task remembers.
-HELD_STRETCHES = 150_000
+#: Stretches that a task remembers, about 400 bytes each.
+HELD_STRETCHES = 300_000
+#: Bytes of texts that a task aligns at once.
+_AT_ONCE = 1 << 21
 
 _CUT = re.compile(rb"(?<=[^ ])(?= [\x21-\x7e\xc3])")
-_PLAIN = re.compile(rb" (?![\x21-\x7e\xc3])")
+_UNEVEN = re.compile(rb" (?![\x21-\x7e\xc3])")
+#: Stretches that can stand between others without changing their tokens or their own.
+_JOINS = re.compile(rb" [\x21-\x7e\xc3](.*[^ ])?", re.DOTALL)
 
 
 class Aligner:
@@ -51,90 +57,97 @@ class Aligner:
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         import sentencepiece
-        import tokenizers
+        import tiktoken
 
-        self._a = tokenizers.Tokenizer.from_str(byte_level.decode())
-        self._a.encode_special_tokens = True
+        spec = json.loads(byte_level)
+        special = {t["id"] for t in spec["added_tokens"]}
         known = bpe.Vocabulary(byte_level)
-        self._a_bytes = [known.decode(np.array([i], "<u4").tobytes()) for i in range(self._a.get_vocab_size())]
+        a = [known.decode(np.array([i], "<u4").tobytes()) for i in range(max({*spec["model"]["vocab"].values(), *special}) + 1)]
+        ranks = {t: i for i, t in enumerate(a) if i not in special}
+        self._a = tiktoken.Encoding("a", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
-        self._b_bytes = [
-            bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)
-        ]
-        self.n_b = len(names)
+        b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         self._cuts = not any(re.search("[^▁]▁", p) for p in names)
+        self.n_b = len(b)
+        self._b_bytes = np.array(b, dtype=object)
+        self._a_sizes, self._b_sizes = (np.array([len(t) for t in x]) for x in (a, b))
+        ids = [str(i).encode() for i in range(max(len(a), len(b)))]
+        #: Each id as text, followed by what separates it from the next.
+        self._written = np.array([[i + mark for i in ids] for mark in (b",", b"|", b";")], dtype=object)
+        self._written_sizes = np.array([len(i) + 1 for i in ids])
         self.forget()
 
     def forget(self) -> None:
         self._number: dict[bytes, int] = {}
-        #: For each stretch: tokens of either kind, groups and links; its groups as text; and its links.
-        self.sizes: list[tuple[int, int, int, int]] = []
+        #: For each stretch, its groups as text.
         self.groups: list[bytes] = []
-        self.links: list[list[int]] = []
+        #: For stretches learnt together: a row each of tokens of either kind, groups and links; and all links.
+        self.learnt: list[tuple[np.ndarray, np.ndarray]] = []
 
     @property
     def full(self) -> bool:
-        return len(self.sizes) > HELD_STRETCHES
-
-    def _align(self, stretch: bytes) -> tuple[tuple[int, int, int, int], bytes, list[int]] | None:
-        """``stretch`` starts with a space, which the second tokenizer adds by itself."""
-        text = stretch.decode()
-        a = self._a.encode(text, add_special_tokens=False).ids
-        b = self._b.encode(text[1:])
-        a_bytes, b_bytes = self._a_bytes, self._b_bytes
-        if b"".join([a_bytes[t] for t in a]) != stretch or b"".join([b_bytes[t] for t in b]) != stretch:
-            return None
-        links, groups, i, j, i0, j0 = [], [], 0, 0, 0, 0
-        a_end, b_end = len(a_bytes[a[0]]), len(b_bytes[b[0]])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            if a_end < b_end:
-                i += 1
-                a_end += len(a_bytes[a[i]])
-            elif b_end < a_end:
-                j += 1
-                b_end += len(b_bytes[b[j]])
+        return len(self.groups) > HELD_STRETCHES
+
+    def _learn(self, parts: list[bytes]) -> None:
+        """``parts`` start with a space, which the second tokenizer adds to a text by itself."""
+        data = b"".join(parts)
+        text = data.decode()
+        a = self._a.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        b = np.array(self._b.encode(text[1:]), dtype=np.int64)
+        if b"".join(self._b_bytes[b].tolist()) != data:
+            if len(parts) == 1:
+                self._number[data] = -1
             else:
-                i, j = i + 1, j + 1
-                groups.append(",".join(map(str, a[i0:i])) + "|" + ",".join(map(str, b[j0:j])))
-                if i == len(a):
-                    return (i, j, len(groups), len(links)), ";".join(groups).encode(), links
-                i0, j0 = i, j
-                a_end += len(a_bytes[a[i]])
-                b_end += len(b_bytes[b[j]])
-
-    def _learn(self, stretch: bytes) -> int | None:
-        found = self._align(stretch)
-        if found is None:
-            return None
-        size, groups, links = found
-        self._number[stretch] = n = len(self.sizes)
-        self.sizes.append(size)
-        self.groups.append(groups)
-        self.links.append(links)
-        return n
-
-    def stretches(self, text: bytes) -> list[int]:
-        """Numbers of the stretches of a text; none if it is empty or a tokenizer changes it."""
+                self._learn(parts[:len(parts) // 2])
+                self._learn(parts[len(parts) // 2:])
+            return
+        a_end, b_end = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        # Between two neighbouring ends of any token lies the overlap of exactly one pair.
+        ends = np.union1d(a_end, b_end)
+        in_a, in_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
+        common = ends[(a_end[in_a] == ends) & (b_end[in_b] == ends)]
+        # Each group's first tokens, then its second ones.
+        run = np.concatenate([2 * np.searchsorted(common, a_end), 2 * np.searchsorted(common, b_end) + 1])
+        order = np.argsort(run, kind="stable")
+        run, ids = run[order], np.concatenate([a, b])[order]
+        mark = np.where(np.append(run[1:] == run[:-1], False), 0, 1 + run % 2)
+        written = b"".join(self._written[mark, ids].tolist())
+        stops = np.cumsum([len(p) for p in parts])
+        counts = np.column_stack([np.searchsorted(x, stops, side="right") for x in (a_end, b_end, common, ends)])
+        to = np.cumsum(self._written_sizes[ids])[counts[:, 0] + counts[:, 1] - 1].tolist()
+        self._number.update(zip(parts, range(len(self.groups), len(self.groups) + len(parts)), strict=True))
+        self.groups += [written[lo:hi - 1] for lo, hi in zip([0, *to], to, strict=False)]
+        self.learnt.append((np.diff(counts, axis=0, prepend=0), a[in_a] << 32 | b[in_b]))
+
+    def _parts(self, text: bytes) -> list[bytes]:
         if not text:
             return []
-        text = b" " + text
         if not self._cuts:
-            parts = [text]
-        elif _PLAIN.search(text):
-            parts = _CUT.split(text)
-        else:
-            parts = [b" " + word for word in text[1:].split(b" ")]
-        get = self._number.get
-        numbers = [get(part) for part in parts]
-        if None in numbers:
-            for i, n in enumerate(numbers):
-                if n is None:
-                    numbers[i] = n = get(parts[i]) if parts[i] in self._number else self._learn(parts[i])
-                    if n is None:
-                        return []
-        return numbers
+            return [b" " + text]
+        if _UNEVEN.search(text) or text[:1] == b" ":
+            return _CUT.split(b" " + text)
+        return [b" " + word for word in text.split(b" ")]
+
+    def stretches(self, texts: list[bytes]) -> list[list[int]]:
+        """Numbers of each text's stretches; none if it is empty or a tokenizer changes it."""
+        parts = [self._parts(text) for text in texts]
+        new = set().union(*parts).difference(self._number)
+        joined, size = [], 0
+        for part in new:
+            if not _JOINS.fullmatch(part):
+                self._learn([part])
+                continue
+            joined.append(part)
+            size += len(part)
+            if size > _AT_ONCE:
+                self._learn(joined)
+                joined, size = [], 0
+        if joined:
+            self._learn(joined)
+        number = self._number
+        found = [[number[part] for part in own] for own in parts]
+        return [[] if -1 in own else own for own in found]
 
 
 @lru_cache(maxsize=1)
@@ -142,9 +155,15 @@ def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def _texts(column: pa.Array) -> Iterator[bytes]:
-    for value in column.cast(pa.large_binary()):
-        yield value.as_py() or b""
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Parts of a batch with their texts, about as long as a task aligns at once."""
+    at, texts, size = 0, [], 0
+    for i, value in enumerate(batch.column(0).cast(pa.large_binary())):
+        texts.append(value.as_py() or b"")
+        size += len(texts[-1])
+        if size > _AT_ONCE or i == len(batch) - 1:
+            yield batch.slice(at, len(texts)), texts
+            at, texts, size = i + 1, [], 0
 
 
 def _pair_rows(tokenizers):
@@ -155,39 +174,32 @@ def _pair_rows(tokenizers):
         aligner.forget()
         part = TaskContext.get().partitionId()
         times = np.zeros(0, dtype=np.int64)
-        seen: list[int] = []
 
-        def counted() -> pa.RecordBatch:
-            lengths = [size[3] for size in aligner.sizes]
-            links = np.fromiter((x for links in aligner.links for x in links), np.int64, sum(lengths))
+        def counted() -> Iterator[pa.RecordBatch]:
+            if not aligner.learnt:
+                return
+            sizes, links = (np.concatenate(x) for x in zip(*aligner.learnt, strict=True))
             pairs, at = np.unique(links, return_inverse=True)
-            n = np.bincount(at, weights=np.repeat(times, lengths), minlength=len(pairs)).astype(np.int64)
+            n = np.bincount(at, weights=np.repeat(times, sizes[:, 3]), minlength=len(pairs)).astype(np.int64)
             aligner.forget()
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(pairs), part, dtype=np.int64)), pa.array(pairs), pa.array(n)], ["part", "pair", "n"]
             )
 
         for batch in batches:
-            for text in _texts(batch.column(0)):
-                seen += aligner.stretches(text)
-                if len(seen) > 1 << 20 or aligner.full:
-                    times = _added(times, seen, len(aligner.sizes))
-                    seen = []
+            for _, texts in _slices(batch):
+                seen = np.fromiter(chain.from_iterable(aligner.stretches(texts)), np.int64)
+                more = np.bincount(seen, minlength=len(aligner.groups))
+                more[:len(times)] += times
+                times = more
                 if aligner.full:
-                    yield counted()
+                    yield from counted()
                     times = times[:0]
-        times = _added(times, seen, len(aligner.sizes))
-        yield counted()
+        yield from counted()
 
     return rows
 
 
-def _added(times: np.ndarray, seen: list[int], size: int) -> np.ndarray:
-    out = np.bincount(np.array(seen, dtype=np.int64), minlength=size)
-    out[:len(times)] += times
-    return out
-
-
 class PerfectHash:
     """A place below n for each of n distinct numbers, and some place for any other.
 
@@ -326,39 +338,29 @@ def _looked_up(tokenizers, held, last: bool):
         aligner = _aligner(*tokenizers.value)
         aligner.forget()
         counts = Counts(*held.value)
-        known = np.zeros((0, 6), dtype=np.int64)
+        known, n_learnt = np.zeros((0, 6), dtype=np.int64), 0
         for batch in batches:
-            at = 0
-            while at < len(batch):
-                texts, size = [], 0
-                for text in _texts(batch.column(0).slice(at)):
-                    texts.append(aligner.stretches(text))
-                    size += len(text)
-                    if size > 1 << 21 or aligner.full:
-                        break
-                fresh = aligner.links[len(known):]
-                if fresh:
-                    lengths = np.array([len(x) for x in fresh])
-                    n, best = counts.find(np.fromiter((x for links in fresh for x in links), np.int64, lengths.sum()))
-                    starts = np.cumsum(lengths) - lengths
-                    sums = np.add.reduceat(np.column_stack([best, n]), starts, axis=0)
-                    known = np.vstack([known, np.hstack([aligner.sizes[len(known):], sums])])
-                found = np.array([known[t].sum(axis=0) for t in texts])
-                done = batch.slice(at, len(texts))
-                found[:, 4] += done.column(1).to_numpy()
-                found[:, 5] += done.column(2).to_numpy()
+            for part, texts in _slices(batch):
+                stretches = aligner.stretches(texts)
+                for sizes, links in aligner.learnt[n_learnt:]:
+                    n, best = counts.find(links)
+                    starts = np.cumsum(sizes[:, 3]) - sizes[:, 3]
+                    known = np.vstack([known, np.hstack([sizes, np.add.reduceat(np.column_stack([best, n]), starts, axis=0)])])
+                n_learnt = len(aligner.learnt)
+                found = np.array([known[own].sum(axis=0) for own in stretches])
+                found[:, 4] += part.column(1).to_numpy()
+                found[:, 5] += part.column(2).to_numpy()
                 columns = [pa.array(found[:, i]) for i in range(6)]
                 if last:
-                    groups = [b";".join([aligner.groups[n] for n in t]) for t in texts]
-                    columns = [*done.columns[3:], *columns, pa.array(groups, pa.binary()).cast(pa.string())]
-                    names = [*done.schema.names[3:], *_MEASURES, "groups"]
+                    groups = [b";".join([aligner.groups[n] for n in own]) for own in stretches]
+                    columns = [*part.columns[3:], *columns, pa.array(groups, pa.binary()).cast(pa.string())]
+                    names = [*part.schema.names[3:], *_MEASURES, "groups"]
                 else:
-                    columns, names = [done.column(0), *columns[4:], *done.columns[3:]], done.schema.names
+                    columns, names = [part.column(0), *columns[4:], *part.columns[3:]], part.schema.names
                 yield pa.RecordBatch.from_arrays(columns, names)
-                at += len(texts)
                 if aligner.full:
                     aligner.forget()
-                    known = known[:0]
+                    known, n_learnt = known[:0], 0
 
     return rows
 
