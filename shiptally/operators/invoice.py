@@ -99,12 +99,12 @@ def _legacy_parsed(cells: DataFrame) -> DataFrame:
 
 def bad_legacy_sheets(cells: DataFrame) -> DataFrame:
     """``sheet_id, value``: legacy sheets holding a ``Shipped`` cell that is text but
-    not a number, with the first such text by row."""
+    not a number, with the first such text by row, then in code-point order."""
     return (
         _legacy_parsed(cells)
         .where(F.expr(sqlf.is_bad_strict("shipped")))
         .groupBy("sheet_id")
-        .agg(F.min_by("shipped", "row_no").alias("value"))
+        .agg(F.min(F.struct("row_no", "shipped"))["shipped"].alias("value"))
     )
 
 

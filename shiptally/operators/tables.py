@@ -72,17 +72,15 @@ def invoice_layout(invoice: DataFrame) -> Layout:
     raise UnknownLayoutError(names)
 
 
-def _pick(df: DataFrame, picks: dict[str, str], by: Sequence[str], **more: Column) -> DataFrame:
-    """Select columns by position of their (cleaned) names, renamed; the first of
-    any repeated name wins."""
+def _pick(df: DataFrame, labels: list[str], picks: dict[str, str], by: Sequence[str], **more: Column) -> DataFrame:
+    """Select columns by their labels (one for each column), renamed; the first of any
+    repeated label wins."""
     names = list(df.columns)
-    cleaned = [clean_name(c) for c in names]
     tmp = [f"c{i}" for i in range(len(names))]
     positional = df.toDF(*tmp)
     cols = []
     for label, alias in picks.items():
-        i = cleaned.index(label) if label in cleaned else names.index(label)
-        cols.append(F.col(tmp[i]).alias(alias))
+        cols.append(F.col(tmp[labels.index(label)]).alias(alias))
     for b in by:
         cols.append(F.col(tmp[names.index(b)]).alias(b))
     return positional.select(*cols, *(c.alias(name) for name, c in more.items()))
@@ -118,7 +116,7 @@ def register_table(register: DataFrame, by: Sequence[str] = (), tokens: bool = T
     """``*by, account_name, ccd_quantity`` of a register table, checked."""
     if lacking := [c for c in REGISTER_COLUMNS if c not in register.columns]:
         raise MissingColumnsError(lacking, register.columns)
-    r = _pick(register, {ACCOUNT: "a", CCD_QUANTITY: "q"}, by)
+    r = _pick(register, register.columns, {ACCOUNT: "a", CCD_QUANTITY: "q"}, by)
     qty = sqlf.null_if_token(_as_text(r, "q"))
     return r.selectExpr(
         *by,
@@ -136,7 +134,7 @@ def canonical_invoice(invoice: DataFrame, by: Sequence[str] = (), tokens: bool =
     """
     layout = invoice_layout(invoice)
     whole_row = F.xxhash64(*(F.col(f"c{i}") for i in range(len(invoice.columns))))
-    inv = _pick(invoice, {layout.key: "a", layout.quantity: "q"}, by, row_no=whole_row)
+    inv = _pick(invoice, [clean_name(c) for c in invoice.columns], {layout.key: "a", layout.quantity: "q"}, by, row_no=whole_row)
     account = _account(inv, tokens)
     qty = sqlf.null_if_token(_as_text(inv, "q"))
     if not layout.summed:

@@ -303,16 +303,15 @@ def report_workbook_export(
     """Write one dated report workbook per accepted sheet, under the sheet's own
     folder, and return each sheet's file name and data row counts.
 
-    The workbooks are built on the executors; the returned index is checkpointed,
-    so the files are written exactly once by this call.
+    A report that is too long for a worksheet has no file name.
     """
 
     rows, sheets, lines = extracted_inputs(spark, folder)
     out_dir = out_dir or job_dir(spark, "report_workbook_export", folder)
     accepted = inv.without_bad_sheets(sheets, lines).select("sheet_id", "period")
-    report = reconcile_tables(rows, sheets, lines)
+    report = checkpointed(reconcile_tables(rows, sheets, lines))
     target = f"{report_dir(out_dir, run_date)}/workbooks"
-    return checkpointed(export_workbooks(accepted, report, target, run_date))
+    return export_workbooks(accepted, report, target, run_date).drop("reason")
 
 
 # ---------------------------------------------------------------- review reports

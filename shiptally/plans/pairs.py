@@ -100,7 +100,7 @@ def run_pair(
 ) -> str:
     """Compare the register CSV file ``register`` with the workbook file ``invoice``, in any
     folders. Writes both report sheets as tables and one dated workbook; returns their
-    folder. Raises :class:`ReconcileInputError` when the files cannot be compared."""
+    folder. ``workbook_index`` there says why if a report is too long for a workbook. Raises :class:`ReconcileInputError` when the files cannot be compared."""
     name = F.lit(posixpath.basename(invoice)).alias("pair")
     registers, workbooks = decode_pairs(
         *(spark.read.format("binaryFile").load(path).select(name, "content") for path in (register, invoice))
@@ -117,5 +117,7 @@ def run_pair(
     for sheet in (cmp.MATCHED, cmp.INVOICE_ONLY):
         report.where(F.col("sheet") == sheet).drop("pair", "sheet").write.mode("overwrite").parquet(f"{base}/{sheet}")
     compared = spark.range(1).select(name, F.lit(None).cast("string").alias("period"))
-    export_workbooks(compared, report, f"{base}/workbooks", run_date, key="pair").collect()
+    export_workbooks(compared, report, f"{base}/workbooks", run_date, key="pair").write.mode("overwrite").parquet(
+        f"{base}/workbook_index"
+    )
     return base

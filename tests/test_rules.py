@@ -248,3 +248,11 @@ def test_as_of_after_everything_equals_whole_job(spark, data_root):
 def test_report_file_name():
     assert report_file_name("2025-03-07") == "ACCOUNT_COMPARISON_Mar_07_2025.xlsx"
     assert report_file_name("2026-12-31") == "ACCOUNT_COMPARISON_Dec_31_2026.xlsx"
+
+
+def test_the_first_bad_text_does_not_depend_on_row_order(spark):
+    sheets = fx.sheets(spark, [(1, "2025-01", ["Ship To Dealer", "Shipped"])])
+    late, first = fx.lines(spark, 1, [["A", "a"]], first_row=4), fx.lines(spark, 1, [["A", "c"]], first_row=3)
+    tied = fx.lines(spark, 1, [["A", "b"]], first_row=3)
+    for lines in (late.union(first).union(tied), tied.union(first).union(late)):
+        assert [tuple(r) for r in inv.bad_legacy_sheets(inv.line_cells(sheets, lines)).collect()] == [(1, "b")]

@@ -75,3 +75,8 @@ def test_pairs_by_period_equal_separate_runs(spark):
     matched, only = tables.reconcile(reg, inv, by=["period"])
     assert _bag(matched) == Counter([("P1", "A", 1.0, 3.0, -2.0), ("P2", "A", 5.0, 3.0, 2.0)])
     assert _bag(only) == Counter([("P1", "C", 1.0), ("P2", "B", 7.0)])
+
+
+def test_the_register_column_that_was_checked_is_read(spark):
+    register = spark.createDataFrame([("wrong", "Acme", 5.0)], "` Account Name` string, `Account Name` string, `CCD Quantity` double")
+    assert tables.register_table(register).first() == ("Acme", 5.0)
