@@ -47,6 +47,11 @@ def rejected_uploads(register_rows: DataFrame) -> DataFrame:
     )
 
 
+def register_accounts(register_rows: DataFrame) -> DataFrame:
+    """``account_name, period`` of every line, once, also of rejected uploads."""
+    return _parsed(register_rows).select("account_name", "period").distinct()
+
+
 def register_values(register_rows: DataFrame, account: str | None = None) -> DataFrame:
     """One row per distinct line of an accepted upload:
     ``upload_id, line_no, period, account_name, ccd_quantity, uploaded_at``.
