@@ -11,10 +11,15 @@
 Both guard the cast with a pattern, because Spark's own cast also accepts forms such
 as ``1d`` or ``NaN`` that the comparison must not count. The patterns end in ``\\z``: ``$`` would
 also match before a final line break.
+
+Totals are summed exactly, so they do not depend on the order in which rows meet.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A plain decimal: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. No white space, no thousands separators.
 STRICT_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
@@ -25,3 +30,19 @@ LENIENT_NUMBER = (
     r"^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
     r"|(?i:inf|infinity)))\s*\z"
 )
+
+_EXACT = "decimal(38,18)"
+
+
+def total(quantity: str) -> Column:
+    """The sum of a column of doubles, null without any, as an aggregate.
+
+    Doubles added in another order can give another last digit. Those below 10**12 that
+    have at most 18 decimals are therefore added as decimals; their total is the same for
+    any partitioning, and 0.1 + 0.2 is 0.3. All others, infinities too, are added as they are.
+    """
+    q = F.col(quantity)
+    exact = F.when(F.abs(q) < 1e12, q.cast(_EXACT))
+    exact = F.when(exact.cast("double") == q, exact)
+    sums = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), q))
+    return F.when(sums[1].isNull(), sums[0]).otherwise(F.coalesce(sums[0], F.lit(0.0)) + sums[1])

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shiptally.functions import sql as sqlf
+from shiptally.functions.numbers import total
 from shiptally.operators.layouts import REJECTED, SUMMED_LAYOUTS, classify_sheets
 
 
@@ -159,7 +160,7 @@ def summed_totals(cells: DataFrame) -> DataFrame:
         coerced_lines(cells)
         .where(F.col("account_name").isNotNull())
         .groupBy("sheet_id", "period", "layout", "account_name")
-        .agg(F.sum("quantity").alias("total_quantity"))
+        .agg(total("quantity").alias("total_quantity"))
     )
 
 
@@ -206,7 +207,7 @@ def sum_by_account(cells: DataFrame) -> DataFrame:
         coerced_lines(cells)
         .where(F.col("account_name").isNotNull())
         .groupBy("period", "account_name")
-        .agg(F.sum("quantity").alias("total_quantity"), F.count(F.lit(1)).alias("line_count"))
+        .agg(total("quantity").alias("total_quantity"), F.count(F.lit(1)).alias("line_count"))
     )
 
 

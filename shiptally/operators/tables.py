@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiptally.functions import sql as sqlf
-from shiptally.functions.numbers import STRICT_NUMBER
+from shiptally.functions.numbers import STRICT_NUMBER, total
 from shiptally.operators import compare as cmp
 from shiptally.operators.layouts import (
     ACCOUNT,
@@ -148,7 +148,7 @@ def canonical_invoice(invoice: DataFrame, by: Sequence[str] = (), tokens: bool =
         inv.selectExpr(*by, f"{account} AS account_name", f"{sqlf.lenient_number(qty)} AS quantity")
         .where(F.col("account_name").isNotNull())
         .groupBy(*by, "account_name")
-        .agg(F.sum("quantity").alias("total_quantity"))
+        .agg(total("quantity").alias("total_quantity"))
         .withColumn("row_no", F.lit(None).cast("bigint"))
     )
 

@@ -1,6 +1,8 @@
 """The comparison rules on small invented inputs with known answers."""
 
+import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from shiptally.functions import sql
 from shiptally.functions.naming import report_file_name
 from shiptally.functions.nulls import NULL_TOKENS
+from shiptally.functions.numbers import total
 from shiptally.operators import compare as cmp
 from shiptally.operators import invoice as inv
 from shiptally.operators import register as reg
@@ -256,3 +259,19 @@ def test_the_first_bad_text_does_not_depend_on_row_order(spark):
     tied = fx.lines(spark, 1, [["A", "b"]], first_row=3)
     for lines in (late.union(first).union(tied), tied.union(first).union(late)):
         assert [tuple(r) for r in inv.bad_legacy_sheets(inv.line_cells(sheets, lines)).collect()] == [(1, "b")]
+
+
+def test_totals_do_not_depend_on_order(spark):
+    rng = random.Random(8)
+    values = [round(rng.uniform(-1e6, 1e6), rng.randrange(9)) for _ in range(3000)]
+    for n, order in ((1, values), (7, sorted(values)), (5, values[::-1])):
+        table = spark.createDataFrame([(v,) for v in order], "q double").repartition(n)
+        assert table.agg(total("q")).first()[0] == float(sum(Decimal(repr(v)) for v in values))
+
+
+@pytest.mark.parametrize("values, want", [
+    ([0.1, 0.2], 0.3), ([None, None], None), ([None, 2.5], 2.5), ([1.0, float("inf")], float("inf")), ([1e300, 1e300], 2e300),
+    ([1e-30], 1e-30), ([1e15, 0.5], 1e15 + 0.5), ([-0.0], 0.0),
+])
+def test_totals_of_odd_quantities(spark, values, want):
+    assert spark.createDataFrame([(v,) for v in values], "q double").agg(total("q")).first()[0] == want
