@@ -78,9 +78,10 @@ class Aligner:
         self._written_sizes = np.array([len(i) + 1 for i in ids])
         self.forget()
 
-    def forget(self) -> None:
+    def forget(self, write_groups: bool = True) -> None:
+        self._write_groups = write_groups
         self._number: dict[bytes, int] = {}
-        #: For each stretch, its groups as text.
+        #: For each stretch, its groups as text, empty if they are not to be written.
         self.groups: list[bytes] = []
         #: For stretches learnt together: a row each of tokens of either kind, groups and links; and all links.
         self.learnt: list[tuple[np.ndarray, np.ndarray]] = []
@@ -107,18 +108,21 @@ class Aligner:
         ends = np.union1d(a_end, b_end)
         in_a, in_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
         common = ends[(a_end[in_a] == ends) & (b_end[in_b] == ends)]
+        stops = np.cumsum([len(p) for p in parts])
+        counts = np.column_stack([np.searchsorted(x, stops, side="right") for x in (a_end, b_end, common, ends)])
+        self._number.update(zip(parts, range(len(self.groups), len(self.groups) + len(parts)), strict=True))
+        self.learnt.append((np.diff(counts, axis=0, prepend=0), a[in_a] << 32 | b[in_b]))
+        if not self._write_groups:
+            self.groups += [b""] * len(parts)
+            return
         # Each group's first tokens, then its second ones.
         run = np.concatenate([2 * np.searchsorted(common, a_end), 2 * np.searchsorted(common, b_end) + 1])
         order = np.argsort(run, kind="stable")
         run, ids = run[order], np.concatenate([a, b])[order]
         mark = np.where(np.append(run[1:] == run[:-1], False), 0, 1 + run % 2)
         written = b"".join(self._written[mark, ids].tolist())
-        stops = np.cumsum([len(p) for p in parts])
-        counts = np.column_stack([np.searchsorted(x, stops, side="right") for x in (a_end, b_end, common, ends)])
         to = np.cumsum(self._written_sizes[ids])[counts[:, 0] + counts[:, 1] - 1].tolist()
-        self._number.update(zip(parts, range(len(self.groups), len(self.groups) + len(parts)), strict=True))
         self.groups += [written[lo:hi - 1] for lo, hi in zip([0, *to], to, strict=False)]
-        self.learnt.append((np.diff(counts, axis=0, prepend=0), a[in_a] << 32 | b[in_b]))
 
     def _parts(self, text: bytes) -> list[bytes]:
         if not text:
@@ -171,7 +175,7 @@ def _pair_rows(tokenizers):
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*tokenizers.value)
-        aligner.forget()
+        aligner.forget(write_groups=False)
         part = TaskContext.get().partitionId()
         times = np.zeros(0, dtype=np.int64)
 
@@ -181,7 +185,7 @@ def _pair_rows(tokenizers):
             sizes, links = (np.concatenate(x) for x in zip(*aligner.learnt, strict=True))
             pairs, at = np.unique(links, return_inverse=True)
             n = np.bincount(at, weights=np.repeat(times, sizes[:, 3]), minlength=len(pairs)).astype(np.int64)
-            aligner.forget()
+            aligner.forget(write_groups=False)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(pairs), part, dtype=np.int64)), pa.array(pairs), pa.array(n)], ["part", "pair", "n"]
             )
