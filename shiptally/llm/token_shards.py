@@ -12,6 +12,8 @@ feed, written by Spark's text writer, so shards can lie in any store Spark can w
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,10 @@ from shiptally.llm.storage import per_batch, stored
 from shiptally.session import ship_package
 
 ROUNDS = 6
+#: Longer texts are encoded in parts of about this many bytes.
+PART_BYTES = 1 << 20
+#: A space before a visible character: every encoding has a token boundary there.
+_SAFE_CUT = re.compile(rb" (?=[!-~\xC3])")
 
 
 def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -51,25 +57,60 @@ def slot(sequence: Column, size: int, key: int) -> Column:
     return placed(sequence)
 
 
-def _stream(encode, end_token: int):
-    """Tokens of each text with an end token, and where they begin in the task's stream."""
-    end = np.array([end_token], dtype="<u2").tobytes()
+def _parts(texts: pa.Array) -> pa.RecordBatch:
+    """``texts`` in parts of about PART_BYTES that encode as in the whole text, and
+    whether a part is a text's last. Without a safe place a text stays in one part."""
+    parts, last = [], []
+    for text in texts:
+        data, lo = text.as_buffer().to_pybytes(), 0
+        while cut := _SAFE_CUT.search(data, lo + PART_BYTES):
+            parts.append(data[lo:cut.start()])
+            last.append(False)
+            lo = cut.start()
+        parts.append(data[lo:] if lo else data)
+        last.append(True)
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(last)], ["text", "last"])
+
+
+def _stream(encode, end_token: int, length: int):
+    """A task's texts as one run of tokens, each text with an end token, in rows of
+    ``length`` tokens. No row grows with the length of a text."""
+    end, width = np.array([end_token], dtype="<u2").tobytes(), 2 * length
+
+    def rows(task: int, start: int, tokens: bytes) -> pa.RecordBatch:
+        cut = [tokens[i:i + width] for i in range(0, len(tokens), width)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(cut), task)), pa.array(start + np.arange(len(cut)) * length),
+             pa.array([len(t) // 2 for t in cut], pa.int64()), pa.array(cut, pa.binary())],
+            ["task", "start", "size", "tokens"],
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, at = TaskContext.get().partitionId(), 0
-        for batch in (part for texts in batches for part in encode(texts)):
-            tokens = [np.frombuffer(t.as_py(), "<u4").astype("<u2").tobytes() + end for t in batch.column(0)]
-            sizes = np.array([len(t) // 2 for t in tokens], dtype=np.int64)
-            starts = at + np.cumsum(sizes) - sizes
-            at += int(sizes.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(tokens), task)), pa.array(starts), pa.array(sizes), pa.array(tokens, pa.binary())],
-                ["task", "start", "size", "tokens"],
-            )
+        task, at, held = TaskContext.get().partitionId(), 0, b""
+        for part in (part for texts in batches for part in encode(_parts(texts.column(0)))):
+            pieces = [held]
+            for ids, last in zip(part.column("token_ids"), part.column("last").to_pylist(), strict=True):
+                pieces.append(np.frombuffer(ids.as_buffer(), "<u4").astype("<u2").tobytes())
+                if last:
+                    pieces.append(end)
+            held = b"".join(pieces)
+            whole = len(held) - len(held) % width
+            yield rows(task, at, held[:whole])
+            at, held = at + whole // 2, held[whole:]
+        if held:
+            yield rows(task, at, held)
 
     return run
 
 
+def _check_ids(vocabulary: str, end_token: int) -> None:
+    with open(vocabulary, encoding="utf-8") as f:
+        spec = json.load(f)
+    ids = [*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"]), end_token]
+    if max(ids) > 0xFFFF:
+        raise ValueError(f"token id {max(ids)} does not fit into 16 bits")
+
+
 def write_shards(
     documents: DataFrame, path: str, vocabulary: str, end_token: int = 50256,
     length: int = 1024, shard_records: int = 8192, key: int = 0,
@@ -78,14 +119,16 @@ def write_shards(
 
     Every token is written once; the last sequence is filled up with end tokens. A null
     or empty text is an end token alone. Repeated rows are written each. Without documents
-    nothing is written and the result is empty. For the result see :func:`read_shards`.
+    nothing is written and the result is empty. A vocabulary with ids above 65,535 is an
+    error. For the result see :func:`read_shards`.
     """
+    _check_ids(vocabulary, end_token)
     spark = documents.sparkSession
     ship_package(spark)
     # Written before it is numbered, so a repeated task cannot change any place.
     streams = stored(
         documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-            _stream(bpe.encoder(documents, vocabulary), end_token),
+            _stream(bpe.encoder(documents, vocabulary), end_token, length),
             "task long, start long, size long, tokens binary"
         )
     )

@@ -234,6 +234,28 @@ def test_shards_hold_every_token_once_in_a_permuted_order(spark, corpus, tmp_pat
     assert {r.slot for r in later} == set(range(20, len(out)))
 
 
+def test_records_in_stream_order_are_the_encoded_texts(spark, corpus, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made up: a text that is encoded in several parts.
+    long = " ".join(_words(random.Random(8), 260_000))
+    assert len(long) > 2 * token_shards.PART_BYTES
+    table = corpus.select("doc_id", "text").unionByName(
+        spark.createDataFrame([(900, long)], "doc_id long, text string")).coalesce(1)
+    out = {r.slot: r.tokens for r in token_shards.write_shards(table, str(tmp_path / "s"), path, length=64).collect()}
+    order = token_shards.permuted(np.arange(len(out)), len(out), 0).tolist()
+    got = np.frombuffer(b"".join(out[i] for i in order), "<u2")
+    texts = bpe.encode(table, path, "doc_id").collect()
+    want = np.concatenate([np.append(np.frombuffer(r.token_ids, "<u4"), 50256) for r in texts])
+    assert (got[:len(want)] == want).all() and (got[len(want):] == 50256).all() and len(got) - len(want) < 64
+
+
+def test_shards_of_nothing_and_of_wide_ids(empty, corpus, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert token_shards.write_shards(empty, str(tmp_path / "e"), path).count() == 0
+    with pytest.raises(ValueError, match="16 bits"):
+        token_shards.write_shards(corpus, str(tmp_path / "w"), path, end_token=70_000)
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
 def test_permutation(size):
     assert sorted(token_shards.permuted(np.arange(size), size, 7)) == list(range(size))
