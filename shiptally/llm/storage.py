@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -25,21 +26,28 @@ def scratch_dir(spark: SparkSession) -> str:
     return path
 
 
-def stored(df: DataFrame) -> DataFrame:
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Jobs inside give back their shuffle files as soon as they end."""
+    before = spark.conf.get(_RELEASE, "false")
+    spark.conf.set(_RELEASE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE, before)
+
+
+def stored(df: DataFrame, **options: str) -> DataFrame:
     """``df`` computed once and written as Parquet to shared storage.
 
     Later steps restart from the written table, also after an executor is lost, and
     Spark knows its real size when it plans joins. The shuffle files of the writing
-    job are released at once.
+    job are released at once. ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = scratch_dir(spark)
-    before = spark.conf.get(_RELEASE, "false")
-    spark.conf.set(_RELEASE, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE, before)
+    with released_shuffles(spark):
+        df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiptally.llm import bpe, words
-from shiptally.llm.storage import per_batch, stored
+from shiptally.llm.storage import per_batch, released_shuffles, stored
 from shiptally.session import ship_package
 
 ROUNDS = 6
+#: Shards are written in so many passes over the stored tokens. Each pass needs shuffle space
+#: for its own shards only.
+PASSES = 3
 #: Longer texts are encoded in parts of about this many bytes.
 PART_BYTES = 1 << 20
 #: A space before a visible character: every encoding has a token boundary there.
@@ -130,7 +134,8 @@ def write_shards(
         documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
             _stream(bpe.encoder(documents, vocabulary), end_token, length),
             "task long, start long, size long, tokens binary"
-        )
+        ),
+        compression="zstd",
     )
     # One row for each task.
     sizes = streams.groupBy("task").agg(F.sum("size").alias("total"))
@@ -158,12 +163,17 @@ def write_shards(
     )
     filler = F.lit(np.full(length, end_token, dtype="<u2").tobytes())
     record = F.substring(F.concat("tokens", filler), 1, 2 * length)
-    (
-        pieces.repartition("shard").groupBy("shard", "slot").agg(joined.alias("tokens"))
-        .select("shard", "slot", record.cast("string").alias("value"))
-        .sortWithinPartitions("shard", "slot").drop("slot")
-        .write.partitionBy("shard").text(path)
-    )
+    n_shards = -(-n_sequences // shard_records)
+    edges = sorted({n_shards * i // PASSES for i in range(PASSES + 1)})
+    with released_shuffles(spark):
+        for lo, hi in pairwise(edges):
+            (
+                pieces.filter((F.col("shard") >= lo) & (F.col("shard") < hi))
+                .repartition("shard").groupBy("shard", "slot").agg(joined.alias("tokens"))
+                .select("shard", "slot", record.cast("string").alias("value"))
+                .sortWithinPartitions("shard", "slot").drop("slot")
+                .write.partitionBy("shard").mode("append" if lo else "errorifexists").text(path)
+            )
     return read_shards(spark, path, length, shard_records)
 
 
