@@ -14,9 +14,9 @@ Canonical rows
 Null tokens (``NA``, ``N/A``, ...) are null in both accounts and quantities.
 
 Plan shape
-    Copies of a line are removed with one exact ``distinct`` over ``(sheet_id,
-    row_no, cells)``, hash-partitioned on the whole row, so no account or sheet can
-    skew it. Sheets are classified with a narrow projection and joined to the lines
+    Copies of a line are removed with one exact ``distinct`` over the whole line,
+    hash-partitioned on the whole row, so no account or sheet can skew it. It runs
+    after lines of other sheets are gone. Sheets are classified with a narrow projection and joined to the lines
     on ``sheet_id``; the sheet table has one short row per sheet, so Spark
     broadcasts it when its measured size is under the broadcast threshold and falls
     back to a sort-merge join (with adaptive skew splitting) otherwise. Each line is
@@ -33,6 +33,7 @@ from pyspark.sql.window import Window
 from shiptally.functions import sql as sqlf
 from shiptally.functions.numbers import total
 from shiptally.operators.layouts import REJECTED, SUMMED_LAYOUTS, classify_sheets
+from shiptally.plans.workspace import checkpointed
 
 
 def accepted_sheets(sheets: DataFrame) -> DataFrame:
@@ -52,16 +53,13 @@ def accepted_cells(
     distinct: bool = True,
 ) -> DataFrame:
     """:func:`line_cells` for sheets already classified by :func:`accepted_sheets`."""
-    lc = lines.select("sheet_id", "row_no", "cells")
-    if distinct and account is None:
-        lc = lc.distinct()
-    lc = lc.join(accepted, "sheet_id")
+    lc = lines.select("sheet_id", "row_no", "cells").join(accepted, "sheet_id")
     if account is not None:
         lc = lc.where(F.expr("get(cells, key_column)") == F.lit(account))
-        if distinct:
-            # Every other column comes from the sheet, so this equals deduplicating
-            # on (sheet_id, row_no, cells), as a hash aggregate.
-            lc = lc.distinct()
+    if distinct:
+        # Every other column comes from the sheet, so this equals deduplicating on
+        # (sheet_id, row_no, cells), but lines of other sheets are never shuffled.
+        lc = lc.distinct()
     return lc.selectExpr(
         "sheet_id",
         "period",
@@ -122,14 +120,16 @@ def legacy_lines(cells: DataFrame) -> DataFrame:
     )
 
 
-def good_sheets(accepted: DataFrame, lines: DataFrame) -> DataFrame:
+def good_sheets(accepted: DataFrame, lines: DataFrame, bad: DataFrame | None = None) -> DataFrame:
     """Accepted sheets minus legacy sheets whose ``Shipped`` holds text that is not
     a number. The anti join runs on the sheet table, not on the lines, so the lines
-    are never shuffled by sheet."""
-    # Copies of a line change neither the verdict nor the first bad value, so this
-    # check reads the lines without deduplicating them.
-    bad = bad_legacy_sheets(accepted_cells(accepted, lines, distinct=False)).select("sheet_id")
-    return accepted.join(bad, "sheet_id", "left_anti")
+    are never shuffled by sheet. ``bad`` is the result of :func:`bad_legacy_sheets`
+    where a job has it already; otherwise the lines are read for it."""
+    if bad is None:
+        # Copies of a line change neither the verdict nor the first bad value, so this
+        # check reads the lines without deduplicating them.
+        bad = bad_legacy_sheets(accepted_cells(accepted, lines, distinct=False))
+    return accepted.join(bad.select("sheet_id"), "sheet_id", "left_anti")
 
 
 def without_bad_sheets(sheets: DataFrame, lines: DataFrame) -> DataFrame:
@@ -165,22 +165,24 @@ def summed_totals(cells: DataFrame) -> DataFrame:
 
 
 def _canonical_cells(
-    sheets: DataFrame, lines: DataFrame, account: str | None, distinct: bool
+    sheets: DataFrame, lines: DataFrame, account: str | None, distinct: bool, bad: DataFrame | None = None
 ) -> DataFrame:
-    return accepted_cells(good_sheets(accepted_sheets(sheets), lines), lines, account, distinct)
+    return accepted_cells(good_sheets(accepted_sheets(sheets), lines, bad), lines, account, distinct)
 
 
 def canonical_rows(
-    sheets: DataFrame, lines: DataFrame, account: str | None = None, distinct: bool = True
+    sheets: DataFrame, lines: DataFrame, account: str | None = None, distinct: bool = True,
+    bad: DataFrame | None = None,
 ) -> DataFrame:
     """Canonical invoice rows of every accepted sheet.
 
     Columns: ``sheet_id, period, layout, row_no, account_name, total_quantity``;
     ``row_no`` is the line for legacy rows and null for summed rows.
     ``distinct=False`` skips the deduplication of lines for inputs whose lines are
-    unique by construction, such as rows read from workbooks.
+    unique by construction, such as rows read from workbooks. For ``bad`` see
+    :func:`good_sheets`.
     """
-    cells = _canonical_cells(sheets, lines, account, distinct)
+    cells = _canonical_cells(sheets, lines, account, distinct, bad)
     legacy = legacy_lines(cells).select(
         "sheet_id",
         "period",
@@ -236,12 +238,21 @@ def period_canonical_rows(
 def sorted_totals(cells: DataFrame) -> DataFrame:
     """Summed sheets' account totals ranked by account in code-point order.
 
-    ``position`` is the 1-based rank within the sheet. The window holds one sheet's
-    distinct accounts, which a worksheet's row limit (1,048,576 rows) bounds.
+    ``position`` is the 1-based rank within the sheet. Totals are sorted in range
+    partitions and numbered where they lie; what a sheet has in earlier partitions is
+    added from a table of one row for each sheet and partition. So no task holds a
+    whole sheet, however long it is.
     """
-    w = Window.partitionBy("sheet_id").orderBy(F.col("account_name").asc())
-    return (
+    numbered = checkpointed(
         summed_totals(cells)
-        .withColumn("position", F.row_number().over(w).cast("bigint"))
-        .select("sheet_id", "position", "account_name", "total_quantity")
+        .repartitionByRange("sheet_id", "account_name")
+        .sortWithinPartitions("sheet_id", "account_name")
+        .select("sheet_id", "account_name", "total_quantity",
+                F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"))
+    )
+    earlier = Window.partitionBy("sheet_id").orderBy("part")
+    parts = numbered.groupBy("sheet_id", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    parts = parts.select("sheet_id", "part", (F.sum("n").over(earlier) - F.col("n") - F.col("first") + 1).alias("shift"))
+    return numbered.join(parts, ["sheet_id", "part"]).select(
+        "sheet_id", (F.col("at") + F.col("shift")).alias("position"), "account_name", "total_quantity"
     )

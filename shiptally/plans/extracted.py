@@ -153,14 +153,16 @@ def compare_sheets(
     *,
     layout: str | None = None,
     account: str | None = None,
+    bad: DataFrame | None = None,
     **options,
 ) -> tuple[DataFrame, DataFrame]:
     """``(matched, invoice_only)`` with every sheet compared to its period's
-    register; ``layout`` and ``account`` narrow the sheets and accounts."""
+    register; ``layout`` and ``account`` narrow the sheets and accounts. ``bad`` lists
+    the legacy sheets to leave out, where a job knows them already."""
     if layout is not None:
         named = classify_sheets(sheets).where(F.col("layout") == layout).select("sheet_id")
         sheets = sheets.join(named, "sheet_id", "left_semi")
-    canonical = inv.canonical_rows(sheets, lines, account)
+    canonical = inv.canonical_rows(sheets, lines, account, bad=bad)
     if account is not None:
         # One account's rows are few beside all lines; both joins start from them.
         canonical = checkpointed(canonical)
@@ -266,8 +268,10 @@ def run_extracted_job(
     ``hot_key_rows`` and ``salt_buckets`` to salt known hot accounts."""
     rows, sheets, lines = extracted_inputs(spark, folder)
     out_dir = out_dir or job_dir(spark, "reconcile_extracted", folder)
-    report = reconcile_tables(rows, sheets, lines, **options)
-    rejected = rejected_by_period(rows, sheets, lines).unionByName(
+    # Found once: the report leaves these sheets out, and the rejects list them.
+    bad = checkpointed(inv.bad_legacy_sheets(inv.line_cells(sheets, lines, distinct=False)))
+    report = reconcile_tables(rows, sheets, lines, bad=bad, **options)
+    rejected = rejected_by_period(rows, sheets, lines, bad).unionByName(
         orphan_lines(sheets, lines).withColumn("period", F.lit(None).cast("string"))
     )
     covered = rows.select("period").unionByName(sheets.select("period"))
