@@ -47,6 +47,12 @@ def rejected_uploads(register_rows: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines(register_rows: DataFrame) -> DataFrame:
+    """``upload_id, period, account_name`` of every line of a rejected upload."""
+    bad = rejected_uploads(register_rows).select("upload_id")
+    return _parsed(register_rows).join(bad, "upload_id", "left_semi").select("upload_id", "period", "account_name")
+
+
 def register_accounts(register_rows: DataFrame) -> DataFrame:
     """``account_name, period`` of every line, once, also of rejected uploads."""
     return _parsed(register_rows).select("account_name", "period").distinct()
