@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -27,14 +27,24 @@ def scratch_dir(spark: SparkSession) -> str:
 
 
 @contextmanager
-def released_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Jobs inside give back their shuffle files as soon as they end."""
-    before = spark.conf.get(_RELEASE, "false")
-    spark.conf.set(_RELEASE, "true")
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings for the jobs inside."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs inside give back their shuffle files as soon as they end."""
+    return configured(spark, {_RELEASE: "true"})
 
 
 def stored(df: DataFrame, **options: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiptally.llm import bpe, words
-from shiptally.llm.storage import per_batch, released_shuffles, stored
+from shiptally.llm.storage import configured, per_batch, released_shuffles, stored
 from shiptally.session import ship_package
 
 ROUNDS = 6
@@ -61,19 +61,24 @@ def slot(sequence: Column, size: int, key: int) -> Column:
     return placed(sequence)
 
 
-def _parts(texts: pa.Array) -> pa.RecordBatch:
+def _parts(texts: pa.Array) -> Iterator[pa.RecordBatch]:
     """``texts`` in parts of about PART_BYTES that encode as in the whole text, and
     whether a part is a text's last. Without a safe place a text stays in one part."""
-    parts, last = [], []
+    parts, last, held = [], [], 0
     for text in texts:
-        data, lo = text.as_buffer().to_pybytes(), 0
-        while cut := _SAFE_CUT.search(data, lo + PART_BYTES):
-            parts.append(data[lo:cut.start()])
-            last.append(False)
-            lo = cut.start()
-        parts.append(data[lo:] if lo else data)
-        last.append(True)
-    return pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(last)], ["text", "last"])
+        data, lo = memoryview(text.as_buffer()), 0
+        while lo is not None:
+            cut = _SAFE_CUT.search(data, lo + PART_BYTES)
+            hi = cut.start() if cut else len(data)
+            parts.append(bytes(data[lo:hi]))
+            last.append(cut is None)
+            held += hi - lo
+            lo = hi if cut else None
+            if held >= PART_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(last)], ["text", "last"])
+                parts, last, held = [], [], 0
+    if parts:
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(last)], ["text", "last"])
 
 
 def _stream(encode, end_token: int, length: int):
@@ -91,7 +96,7 @@ def _stream(encode, end_token: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, at, held = TaskContext.get().partitionId(), 0, b""
-        for part in (part for texts in batches for part in encode(_parts(texts.column(0)))):
+        for part in (out for texts in batches for part in _parts(texts.column(0)) for out in encode(part)):
             pieces = [held]
             for ids, last in zip(part.column("token_ids"), part.column("last").to_pylist(), strict=True):
                 pieces.append(np.frombuffer(ids.as_buffer(), "<u4").astype("<u2").tobytes())
@@ -129,14 +134,14 @@ def write_shards(
     _check_ids(vocabulary, end_token)
     spark = documents.sparkSession
     ship_package(spark)
-    # Written before it is numbered, so a repeated task cannot change any place.
-    streams = stored(
-        documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-            _stream(bpe.encoder(documents, vocabulary), end_token, length),
-            "task long, start long, size long, tokens binary"
-        ),
-        compression="zstd",
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
+    encoded = texts.mapInArrow(
+        _stream(bpe.encoder(documents, vocabulary), end_token, length), "task long, start long, size long, tokens binary"
     )
+    # Few texts at a time, as each may be long. Written before the tokens are numbered, so
+    # a repeated task cannot change any place.
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "256"}):
+        streams = stored(encoded, compression="zstd")
     # One row for each task.
     sizes = streams.groupBy("task").agg(F.sum("size").alias("total"))
     bases = stored(sizes.select("task", "total", (F.sum("total").over(Window.orderBy("task")) - F.col("total")).alias("base")))
