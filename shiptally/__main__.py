@@ -60,13 +60,16 @@ def main(argv: list[str] | None = None) -> None:
     options = {"hot_key_rows": args.hot_key_rows, "salt_buckets": args.salt_buckets}
     if args.job == "files":
         from shiptally.plans.files import run_files_job_on
-        from shiptally.sources.files import read_invoice_workbooks, read_register_files
+        from shiptally.sources.csv_ranges import decode_register_folder
+        from shiptally.sources.files import read_invoice_workbooks
 
+        files, registers = decode_register_folder(spark, args.registers)
         base = run_files_job_on(
-            read_register_files(spark, args.registers),
+            files,
             read_invoice_workbooks(spark, args.invoices),
             args.out,
             args.run_date,
+            registers,
             **options,
         )
     else:
