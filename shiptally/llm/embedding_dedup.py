@@ -2,7 +2,8 @@
 
 In each of several tables a vector's code says on which side of some random planes it
 lies; vectors at a small angle often share a code. Those that share one are compared by
-exact cosine. Identical vectors count as one until the end. A bucket of many vectors is
+exact cosine. Identical vectors count as one until the end. More vectors get more planes, so
+that buckets stay small, and more tables, so that as many links are found. A bucket of many vectors is
 cut into blocks and compared block against block, so a task never holds more than two.
 Bucket members leave a task as their numbers of links and one link each that keeps them
 connected, never as pairs.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import acos, ceil, log, pi
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +24,38 @@ from shiptally.llm.components import components
 from shiptally.llm.storage import per_batch, stored
 from shiptally.session import ship_package
 
-TABLES = 24
-PLANES = 12
+#: Share of vector pairs just similar enough that may meet in no table.
+MISSED = 0.003
 BLOCK = 1024
 
 
+def hash_sizes(vectors: int, least: float) -> tuple[int, int]:
+    """Number of planes for so many vectors, and of tables for links of cosine ``least``."""
+    planes = min(max(12, vectors.bit_length() - 2), 32)
+    together = (1 - acos(least) / pi) ** planes
+    return planes, ceil(log(MISSED) / log(1 - together))
+
+
 @lru_cache(maxsize=4)
-def _planes(size: int, seed: int) -> np.ndarray:
-    return np.random.default_rng([seed, size]).standard_normal((size, TABLES * PLANES))
+def _planes(size: int, seed: int, n: int) -> np.ndarray:
+    return np.random.default_rng([seed, size]).standard_normal((size, n))
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
 
 
-def _code_rows(seed: int):
-    """Codes of every vector: 16 bits for each table."""
+def _code_rows(seed: int, planes: int, tables: int):
+    """Codes of every vector: 32 bits for each table."""
 
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         vectors = batch.column(batch.schema.get_field_index("embedding"))
         sizes = np.diff(vectors.offsets.to_numpy())
-        codes = np.zeros((len(batch), TABLES), dtype="<u2")
+        codes = np.zeros((len(batch), tables), dtype="<u4")
         for size in np.unique(sizes):
             here = np.flatnonzero(sizes == size)
-            side = _matrix(vectors.take(pa.array(here))) @ _planes(int(size), seed) > 0
-            codes[here] = side.reshape(len(here), TABLES, PLANES) @ (1 << np.arange(PLANES))
+            side = _matrix(vectors.take(pa.array(here))) @ _planes(int(size), seed, planes * tables) > 0
+            codes[here] = side.reshape(len(here), tables, planes) @ (1 << np.arange(planes))
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary())], [*batch.schema.names, "codes"]
         )
@@ -94,7 +103,7 @@ def _link_rows(least: float):
         at, links, root = _compare(
             {
                 "vectors": values / np.linalg.norm(values, axis=1, keepdims=True),
-                "codes": np.frombuffer(b"".join(batch["codes"].to_pylist()), "<u2").reshape(-1, TABLES),
+                "codes": np.frombuffer(b"".join(batch["codes"].to_pylist()), "<u4").reshape(len(ids), -1),
                 "copies": batch["copies"].to_numpy(), "side": batch["block"].to_numpy(),
                 "crossed": np.bool_(low != high), "table": table,
             },
@@ -148,15 +157,17 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, seed: int = 0) -> Data
         F.when(F.coalesce(usable, F.lit(False)), F.struct("label", numbers.alias("embedding"))).alias("vector"),
     )
     asked = stored(asked.withColumn("same", F.when(F.col("vector").isNotNull(), F.sha2(F.to_json("vector"), 256))))
+    planes, tables = hash_sizes(asked.filter("same is not null").count(), least)
     distinct = stored(per_batch(
         asked.filter("same is not null").groupBy("same")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-        .select("same", "id", "copies", F.xxhash64("vector.label").alias("label"), "vector.embedding"),
-        _code_rows(seed), "same string, id long, copies long, label long, embedding array<double>, codes binary",
-    ))
-
-    code = F.substring("codes", F.col("table") * 2 + 1, F.lit(2))
-    places = distinct.select("id", F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("table"), "codes", "label",
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .select("same", "vec_id", "copies", F.xxhash64("vector.label").alias("label"), "vector.embedding"),
+        _code_rows(seed, planes, tables),
+        "same string, vec_id long, copies long, label long, embedding array<double>, codes binary",
+    ).withColumn("id", F.monotonically_increasing_id()))
+
+    code = F.substring("codes", F.col("table") * 4 + 1, F.lit(4))
+    places = distinct.select("id", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("table"), "codes", "label",
                              F.size("embedding").alias("length")).select(
         "id", "table", F.xxhash64("table", code, "label", "length").alias("place")
     )
@@ -171,17 +182,19 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, seed: int = 0) -> Data
         .withColumn("bucket", F.xxhash64("place", "low", "high"))
     )
     found = stored(
-        met.join(distinct.drop("same", "label"), "id")
+        met.join(distinct.drop("same", "label", "vec_id"), "id")
         .repartition("bucket").sortWithinPartitions("bucket")
         .mapInArrow(_link_rows(least), "id long, links long, to long")
     )
     groups = components(found.select(F.col("id").alias("a"), F.col("to").alias("b")))
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = stored(
-        distinct.select("same", "id", "copies").join(totals, "id", "left").join(groups, "id", "left")
-        .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                F.coalesce("component", "id").alias("component_id"))
+    linked = stored(
+        distinct.select("same", "id", "vec_id", "copies").join(totals, "id", "left").join(groups, "id", "left")
+        .select("same", "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                F.coalesce("component", "id").alias("component"))
     )
+    names = linked.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    classes = stored(linked.join(names, "component").select("same", "n_links", "component_id"))
     return asked.join(classes, "same", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
