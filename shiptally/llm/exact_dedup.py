@@ -163,16 +163,20 @@ def look_up(asked: DataFrame, index: DataFrame, n_buckets: int) -> DataFrame:
     )
 
 
-def find_copies(documents: DataFrame) -> DataFrame:
+def find_copies(documents: DataFrame, earlier: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Every row of ``documents`` (doc_id, text) with the row that stays of its group.
 
+    ``earlier`` is the :func:`build_index` of the :func:`winners` of data seen before. A text
+    it knows keeps the row and group size found then, so its new copies all go; only other
+    texts are grouped. Without it, the repeated texts of ``documents`` are indexed first.
+
     Returns doc_id, keep_id, group_size, kept, text_sha256 and text_key. A null text is
     empty. Among equal texts the one with most code points stays, then the smallest
     doc_id, a null doc_id last. Rows that repeat a document count each, and those with
     the doc_id and text of the one that stays are all flagged kept. An empty table gives an empty result.
     """
     rows = stored(digests(documents))
-    index, n_buckets = build_index(winners(rows).filter("group_size > 1"))
+    index, n_buckets = earlier or build_index(winners(rows).filter("group_size > 1"))
     answers = stored(look_up(rows.select("digest").distinct(), index, n_buckets))
     # Joined by a wrapped key, so that grouping by digest gets a shuffle of its own and the
     # join can be split at a very frequent text.
