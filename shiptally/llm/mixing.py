@@ -1,11 +1,13 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source's target says how often each of its words is wanted on average. The whole part
-of that number is certain: every document is taken so many times. For the rest,
-documents are ranked by their random odds u / (1 - u) divided by their inclusion odds
-p / (1 - p), and taken from the lowest rank until the source's words are used up; at
-most two more documents, picked by size, close the remaining gap. Random numbers come
-from the doc_id, so reruns agree.
+of that number is certain: every document is taken so many times. For the rest, a document's
+inclusion probability p grows with its size, such that the words expected from all of them
+are those still wanted. Documents are ranked by their random odds u / (1 - u) divided by
+their inclusion odds p / (1 - p), and taken from the lowest rank until the source's words
+are used up; at most two more documents, picked by size, close the remaining gap. Long
+documents are thus taken once more more often than short ones, and those without words
+never. Random numbers come from the doc_id, so reruns agree.
 
 The cut in the ranking is found from sums over rank bins, then within one bin, so a
 source of any size is never sorted in one task.
@@ -58,11 +60,16 @@ def targets(sources: DataFrame, most_copies: float = 3.0) -> DataFrame:
 
 
 def _ranked(drawn: DataFrame, shares: DataFrame) -> DataFrame:
-    """Documents with their source's share, their rank in it and its bin."""
-    odds = F.col("rank") * F.col("inclusion_odds")
+    """Documents with their source's share, their rank in it and its bin.
+
+    Ranks are binned by what they would be in odds if all documents of the source were of
+    one size, which spreads them over all bins."""
+    odds = F.col("rank") * F.col("source_odds")
+    chance = F.col("size") * F.col("chance_per_word")
+    inclusion_odds = F.when(chance < 1, chance / (1 - chance)).otherwise(float("inf"))
     return (
         drawn.join(shares, same(drawn, shares, "source")).drop(shares["source"])
-        .withColumn("rank", F.col("random_odds") / F.nullif("inclusion_odds", F.lit(0.0)))
+        .withColumn("rank", F.col("random_odds") / F.nullif(inclusion_odds, F.lit(0.0)))
         .withColumn("bin", F.floor(odds / (1 + odds) * RANK_BINS))
         .withColumn("tie", F.coalesce("doc_id", F.lit(-(1 << 63))))
     )
@@ -92,15 +99,18 @@ def plan_mix(
     """The documents with their random odds, and each source's target, certain copies
     and cut in the ranking."""
     drawn = stored(documents.select(*_drawn(seed), word_count(F.col("text")).alias("size")))
-    sources = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
+    squares = F.sum((F.col("size") * F.col("size")).cast("decimal(38,0)")).cast("double")
+    sources = drawn.groupBy("source").agg(F.sum("size").alias("source_size"), squares.alias("squares"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     shares = stored(
         targets(cycling_weights(sources, weights), most_copies)
         .withColumn("whole", F.floor(copies))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-        .withColumn("inclusion_odds", (copies - F.col("whole")) / (1 - copies + F.col("whole")))
+        .withColumn("source_odds", (copies - F.col("whole")) / (1 - copies + F.col("whole")))
+        .withColumn("chance_per_word", F.coalesce(F.col("rest") / F.nullif("squares", F.lit(0.0)), F.lit(0.0)))
+        .drop("squares")
     )
-    ranked = _ranked(drawn, shares).filter("inclusion_odds > 0")
+    ranked = _ranked(drawn, shares).filter("source_odds > 0 and rank is not null")
     up_to = Window.partitionBy("source").orderBy("bin")
     cut_bins = (
         ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
@@ -165,6 +175,9 @@ def mix(documents: DataFrame, weights: list[float], most_copies: int = 3, seed:
 def draw_documents(documents: DataFrame, weights: list[float], most_copies: int = 3, seed: int = 0) -> DataFrame:
     """The mixed documents themselves: all columns, a row for each copy."""
     _, shares = plan_mix(documents, weights, most_copies, seed)
-    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"), *_drawn(seed))
+    rows = documents.select(
+        F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"),
+        *_drawn(seed), word_count(F.col("text")).alias("size"),
+    )
     taken = with_copies(rows, shares).filter("copies > 0")
     return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
