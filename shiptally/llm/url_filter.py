@@ -3,7 +3,8 @@
 The rules judge part of the URLs, which then serve as examples. One smoothed Markov
 model is counted over the characters of allowed examples and one over blocked ones. A
 URL no rule fits is judged by its log-likelihood under the first less that under the
-second, per character, against a limit that separates the examples best.
+second, per character. The limit is the one that best separates a fifth of the examples,
+which the models are not counted over.
 
 Characters are folded to 32 symbols, so a model of order n has at most 32 ** (n + 1)
 entries however many URLs there are.
@@ -25,6 +26,10 @@ SYMBOLS = 32
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 SCORE_BINS = 1000
+#: One in so many examples, by a hash of the URL, sets the limit instead of the models.
+HELD_OUT = 5
+#: URLs whose characters one task takes apart.
+TASK_URLS = 5000
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -51,9 +56,7 @@ def folded(url: Column) -> Column:
 def _grams(url: Column, order: int) -> Column:
     """Each character with the ``order`` characters before it."""
     padded = F.concat(F.lit("_" * order), folded(url))
-    return F.transform(
-        F.sequence(F.lit(1), F.length(padded) - order), lambda i: F.substr(padded, i, F.lit(order + 1))
-    )
+    return F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order + 1}}}))"), F.lit(1))
 
 
 def character_model(examples: DataFrame, order: int = 3, smoothing: float = 2.0) -> DataFrame:
@@ -87,7 +90,7 @@ def character_model(examples: DataFrame, order: int = 3, smoothing: float = 2.0)
 
 
 def _limit(scored: DataFrame) -> float:
-    """The score that splits allowed from blocked examples with the smallest sum of both
+    """The score that splits allowed from blocked rows with the smallest sum of both
     error shares; 0 where one kind is missing."""
     low, high = scored.filter("verdict is not null").agg(F.min("score"), F.max("score")).first()
     if low is None or low == high:
@@ -115,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 3) -> DataFrame
     Returns page_id, host, path, rule (null where no rule fits), verdict and score. A rule
     fits its host and all hosts below it where the path starts with the rule's; the
     longest wins. A null or empty URL has no characters and scores 0. Rows that repeat
-    are judged alike. Without examples of both kinds the limit is 0. An empty table gives
+    are judged alike. Without held-out examples of both kinds the limit is 0. An empty table gives
     an empty result.
     """
     if not 0 <= order <= 3:
@@ -123,15 +126,17 @@ def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 3) -> DataFrame
     host, path = host_and_path(F.col("url"))
     known = stored(
         pages.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
-        .withColumn("verdict", matching_rule(host, path, rules)["verdict"])
-    )
-    model = character_model(known, order)
-    grams = known.filter(F.length("url") > 0).select("url", "verdict", F.explode(_grams(F.col("url"), order)).alias("gram"))
-    scored = stored(
-        # At most 32 ** 4 short rows.
-        grams.join(F.broadcast(model), "gram").groupBy("url", "verdict").agg(F.avg("ratio").alias("score"))
+        .withColumns({"verdict": matching_rule(host, path, rules)["verdict"], "id": F.monotonically_increasing_id()})
     )
-    verdict = F.when(F.coalesce("score", F.lit(0.0)) >= _limit(scored), "allow").otherwise("block")
+    # Short rows that become long: spread by their number, not by their size in storage.
+    spread = known.repartition(-(-known.count() // TASK_URLS) or 1, "id")
+    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    model = character_model(spread.withColumn("verdict", F.when(~held_out, F.col("verdict"))), order)
+    grams = spread.filter(F.length("url") > 0).select("id", F.explode(_grams(F.col("url"), order)).alias("gram"))
+    # At most 32 ** 4 short rows.
+    scores = grams.join(F.broadcast(model), "gram").groupBy("id").agg(F.avg("ratio").alias("score"))
+    scored = stored(known.join(scores, "id"))
+    verdict = F.when(F.coalesce("score", F.lit(0.0)) >= _limit(scored.filter(held_out)), "allow").otherwise("block")
     asked = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     return (

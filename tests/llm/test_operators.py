@@ -96,6 +96,15 @@ def test_exact_copies(corpus, empty):
     assert exact_dedup.find_copies(empty).count() == 0
 
 
+def test_texts_known_from_earlier_data_stay_away(spark):
+    schema = "doc_id long, text string"
+    earlier = spark.createDataFrame([(1, "a b"), (2, "a  b"), (3, "c")], schema)
+    index = exact_dedup.build_index(exact_dedup.winners(exact_dedup.digests(earlier)))
+    new = spark.createDataFrame([(10, "ab"), (11, "d"), (12, "d "), (13, "e"), (14, None)], schema)
+    got = {r.doc_id: tuple(r)[1:4] for r in exact_dedup.find_copies(new, index).collect()}
+    assert got == {10: (2, 2, False), 11: (12, 2, False), 12: (12, 2, True), 13: (13, 1, True), 14: (14, 1, True)}
+
+
 def test_one_document_of_a_group_stays_when_doc_ids_are_null_or_repeated(spark):
     page = _words(random.Random(9), 100)
     other = [w + "x" for w in page]
@@ -200,6 +209,17 @@ def test_mix_meets_targets(corpus, empty):
     assert mixing.mix(empty, [1.0]).count() == 0
 
 
+def test_sources_come_near_their_targets_and_long_documents_more_often(spark):
+    rng = random.Random(4)
+    texts = [(i, "abc"[i % 3], "w " * (5 if rng.random() < 0.5 else 50)) for i in range(3000)]
+    rows = mixing.mix(spark.createDataFrame(texts, "doc_id long, source string, text string"), [5.0, 2.0, 1.0]).collect()
+    for source in "abc":
+        own = [r for r in rows if r.source == source]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=50)
+        long, short = ([r.copies for r in own if r.size == size] for size in (50, 5))
+        assert sum(long) / len(long) > sum(short) / len(short) + 0.1
+
+
 def test_targets_share_out_what_is_over_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10, 5.0), ("b", 50, 2.0), ("c", 40, 1.0)], "source string, source_size long, weight double")
     got = {r.source: r.target for r in mixing.targets(sizes).collect()}
@@ -306,6 +326,29 @@ def test_embedding_links_equal_brute_force(spark):
     assert got[200].component_id == got[0].component_id == 0
 
 
+def test_vectors_that_repeat_an_id_count_on_their_own(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (3, [1.0, 0.02], 0)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, label int, id string")
+    got = Counter(tuple(r) for r in embedding_dedup.link_vectors(table).collect())
+    assert got == Counter([(1, 2, 1, True), (1, 0, 1, True), (2, 2, 1, False), (3, 2, 1, False)])
+    assert embedding_dedup.link_vectors(table.limit(0)).count() == 0
+
+
+def test_more_vectors_get_more_planes_and_tables():
+    assert embedding_dedup.hash_sizes(100, 0.93) == (12, 24)
+    sizes = [embedding_dedup.hash_sizes(1 << n, 0.93) for n in range(14, 30)]
+    assert sizes == sorted(sizes) and all((1 << n) / (1 << planes) <= 4 for n, (planes, _) in enumerate(sizes, 14))
+
+
+def test_urls_without_examples_long_or_missing(spark):
+    rules = [("org", "/", "allow")]
+    pages = spark.createDataFrame([(1, "http://a.org/" + "x" * 200_000, 0), (2, "http://b.com/", 0), (None, None, 0)],
+                                  "page_id long, url string, score int")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
+    assert got[1] == ("org/", "allow") and got[2][0] is None and set(got) == {1, 2, None}
+    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_urls(spark):
     rules = [("org", "/", "allow"), ("a.org", "/es/", "block"), ("com", "/good/", "allow"), ("com", "/bad/", "block")]
     rows = [(1, "http://WWW.A.org/es/x?q"), (2, "http://a.org/es"), (3, "https://b.com/bad/1#t"), (4, "nothing"), (5, None),
