@@ -65,8 +65,8 @@ def compare_pairs(registers: DataFrame, workbooks: DataFrame, errors: DataFrame)
     canonical = inv.canonical_rows(
         wb.workbook_sheets(workbooks), wb.workbook_lines(workbooks), distinct=False
     ).join(errors.select(F.col("pair").alias("sheet_id")), "sheet_id", "left_anti")
-    matched, only = cmp.compare(canonical, csvreg.register_records(registers), ("period",), ())
-    return cmp.report_rows(matched, only, ["period"]).withColumnRenamed("period", "pair")
+    report = cmp.compare_report(canonical, csvreg.register_records(registers), ("period",), ())
+    return report.withColumnRenamed("period", "pair")
 
 
 def reconcile_upload_pairs(spark: SparkSession, folder: str) -> DataFrame:

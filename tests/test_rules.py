@@ -196,6 +196,25 @@ def test_salted_join_equals_plain_join(spark, data_root):
         assert _bag(a, cols) == _bag(b, cols) == _bag(c, cols)
 
 
+def test_report_of_one_join_equals_both_outputs(spark, data_root):
+    from shiptally.sources.tables import extracted_inputs
+
+    rows, sheets, lines = extracted_inputs(spark, f"{data_root}/odd")
+    canonical, register = inv.canonical_rows(sheets, lines), reg.register_values(rows)
+    want = cmp.report_rows(*cmp.compare(canonical, register), ["period", "sheet_id"])
+    for options in ({}, {"all_hot": True, "salt_buckets": 3}):
+        assert _bag(cmp.compare_report(canonical, register, **options), want.columns) == _bag(want, want.columns)
+
+
+def test_lines_that_differ_in_other_cells_only_are_no_copies(spark):
+    sheets = spark.createDataFrame(
+        [(1, "2025-01", ["Ship To Dealer", "Shipped", "Notes", "Model"])], "sheet_id bigint, period string, header array<string>"
+    )
+    rows = [["A", "1", "x", None], ["A", "1", None, "x"], ["A", "1", "x"], ["A", "1", "x", None]]
+    lines = spark.createDataFrame([(1, 2, cells) for cells in rows], "sheet_id bigint, row_no bigint, cells array<string>")
+    assert inv.line_cells(sheets, lines).count() == 3
+
+
 def test_every_canonical_row_is_matched_or_invoice_only(spark, data_root):
     from shiptally.sources.tables import extracted_inputs
 
